@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators.activities import activities_from_items
-from stridelake.operators.fit import fit_records_from_objects
+from stridelake.operators.fit import fit_quarantine, fit_records_from_objects
 from stridelake.operators.metrics import activity_metrics_from_items
+from stridelake.operators.metrics import detail_payload_profile as payload_profile
+from stridelake.operators.metrics import unknown_metric_keys as metric_unknown_keys
 from stridelake.plans import activity_analytics as aa
 from stridelake.plans import rebuild
+from stridelake.plans import telemetry_analytics as ta
 from stridelake.schemas import SILVER_SCHEMAS
 from stridelake.session import scratch_path
 from stridelake.sinks.silver import read_table
@@ -157,3 +160,98 @@ def acute_chronic_load(spark: SparkSession, root: str) -> DataFrame:
 
 def overlapping_recordings(spark: SparkSession, root: str) -> DataFrame:
     return aa.overlapping_recordings(activities(spark, root))
+
+
+# ---- analytics over telemetry and detail samples ------------------------------------
+
+
+def heart_rate_spikes(spark: SparkSession, root: str) -> DataFrame:
+    return ta.heart_rate_spikes(fit_records(spark, root))
+
+
+def telemetry_elevation_gain(spark: SparkSession, root: str) -> DataFrame:
+    return ta.telemetry_elevation_gain(fit_records(spark, root), activities(spark, root))
+
+
+def fit_vs_metrics_heart_rate(spark: SparkSession, root: str) -> DataFrame:
+    return ta.fit_vs_metrics_heart_rate(fit_records(spark, root), activity_metrics(spark, root))
+
+
+def gps_bounding_boxes(spark: SparkSession, root: str) -> DataFrame:
+    return ta.gps_bounding_boxes(fit_records(spark, root))
+
+
+def intensity_minutes_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return ta.intensity_minutes_weekly(fit_records(spark, root))
+
+
+def cadence_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return ta.cadence_histogram(fit_records(spark, root), activities(spark, root))
+
+
+def speed_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return ta.speed_outliers(fit_records(spark, root))
+
+
+def hr_zone_time(spark: SparkSession, root: str) -> DataFrame:
+    return ta.hr_zone_time(fit_records(spark, root))
+
+
+def summary_telemetry_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return ta.summary_telemetry_reconciliation(fit_records(spark, root), activities(spark, root))
+
+
+def aerobic_decoupling(spark: SparkSession, root: str) -> DataFrame:
+    return ta.aerobic_decoupling(fit_records(spark, root))
+
+
+def moving_segments(spark: SparkSession, root: str) -> DataFrame:
+    return ta.moving_segments(fit_records(spark, root))
+
+
+def heart_rate_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return ta.heart_rate_percentiles_approx(fit_records(spark, root))
+
+
+def distinct_cells_approx(spark: SparkSession, root: str) -> DataFrame:
+    return ta.distinct_cells_approx(fit_records(spark, root))
+
+
+def power_curve(spark: SparkSession, root: str) -> DataFrame:
+    return ta.power_curve(fit_records(spark, root))
+
+
+def best_efforts(spark: SparkSession, root: str) -> DataFrame:
+    return ta.best_efforts(fit_records(spark, root))
+
+
+def km_splits(spark: SparkSession, root: str) -> DataFrame:
+    return ta.km_splits(fit_records(spark, root))
+
+
+def fit_metrics_asof_join(spark: SparkSession, root: str) -> DataFrame:
+    return ta.fit_metrics_asof_join(fit_records(spark, root), activity_metrics(spark, root))
+
+
+def minute_downsample(spark: SparkSession, root: str) -> DataFrame:
+    return ta.minute_downsample(activity_metrics(spark, root))
+
+
+def metrics_long_format(spark: SparkSession, root: str) -> DataFrame:
+    return ta.metrics_long_format(activity_metrics(spark, root))
+
+
+def metric_coverage_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return ta.metric_coverage_by_type(activity_metrics(spark, root), activities(spark, root))
+
+
+def fit_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return fit_quarantine(read_bronze(spark, root, "fit_files"))
+
+
+def unknown_metric_keys(spark: SparkSession, root: str) -> DataFrame:
+    return metric_unknown_keys(read_bronze(spark, root, "detail_items"))
+
+
+def detail_payload_profile(spark: SparkSession, root: str) -> DataFrame:
+    return payload_profile(read_bronze(spark, root, "detail_items"))
