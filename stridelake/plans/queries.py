@@ -15,7 +15,10 @@ from stridelake.operators.fit import fit_quarantine, fit_records_from_objects
 from stridelake.operators.metrics import activity_metrics_from_items
 from stridelake.operators.metrics import detail_payload_profile as payload_profile
 from stridelake.operators.metrics import unknown_metric_keys as metric_unknown_keys
+from stridelake.operators import ingest as ingest_ops
+from stridelake.operators.listings import listing_rejects as rejected_listings
 from stridelake.plans import activity_analytics as aa
+from stridelake.plans import listing_analytics as la
 from stridelake.plans import rebuild
 from stridelake.plans import telemetry_analytics as ta
 from stridelake.schemas import SILVER_SCHEMAS
@@ -255,3 +258,102 @@ def unknown_metric_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def detail_payload_profile(spark: SparkSession, root: str) -> DataFrame:
     return payload_profile(read_bronze(spark, root, "detail_items"))
+
+
+# ---- listings, ingest and stored bronze ---------------------------------------------
+
+
+def listing_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return rejected_listings(read_bronze(spark, root, "listing_runs"))
+
+
+def latest_listing_per_activity(spark: SparkSession, root: str) -> DataFrame:
+    return la.latest_listing_per_activity(read_bronze(spark, root, "listing_runs"))
+
+
+def summary_change_events(spark: SparkSession, root: str) -> DataFrame:
+    return la.summary_change_events(read_bronze(spark, root, "listing_runs"))
+
+
+def activity_revision_history(spark: SparkSession, root: str) -> DataFrame:
+    return la.activity_revision_history(read_bronze(spark, root, "listing_runs"))
+
+
+def run_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return la.run_coverage(read_bronze(spark, root, "listing_runs"))
+
+
+def listing_day_counts(spark: SparkSession, root: str) -> DataFrame:
+    return la.listing_day_counts(read_bronze(spark, root, "listing_runs"))
+
+
+def listing_in_date_range(spark: SparkSession, root: str) -> DataFrame:
+    return la.listing_in_date_range(read_bronze(spark, root, "listing_runs"), "2025-01-01", "2025-12-31")
+
+
+def late_listings(spark: SparkSession, root: str) -> DataFrame:
+    return la.late_listings(read_bronze(spark, root, "listing_runs"))
+
+
+def distinct_activities_approx(spark: SparkSession, root: str) -> DataFrame:
+    return la.distinct_activities_approx(read_bronze(spark, root, "listing_runs"))
+
+
+def redated_activities(spark: SparkSession, root: str) -> DataFrame:
+    return la.redated_activities(read_bronze(spark, root, "summary_items"))
+
+
+def home_activity_totals(spark: SparkSession, root: str) -> DataFrame:
+    return la.home_activity_totals(
+        read_bronze(spark, root, "summary_items"),
+        read_bronze(spark, root, "detail_items"),
+        read_bronze(spark, root, "fit_files"),
+    )
+
+
+def fit_storage_profile(spark: SparkSession, root: str) -> DataFrame:
+    return la.fit_storage_profile(read_bronze(spark, root, "fit_files"))
+
+
+def activity_name_search(spark: SparkSession, root: str) -> DataFrame:
+    return la.activity_name_search(read_bronze(spark, root, "summary_items"), "tempo")
+
+
+def summary_schema_violations(spark: SparkSession, root: str) -> DataFrame:
+    return la.summary_schema_violations(read_bronze(spark, root, "summary_items"))
+
+
+def ingest_summaries(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_ops.merge_summaries(
+        read_bronze(spark, root, "listing_runs"), read_bronze(spark, root, "summary_items")
+    ).items
+
+
+def changed_day_files(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_ops.merge_summaries(
+        read_bronze(spark, root, "listing_runs"), read_bronze(spark, root, "summary_items")
+    ).changes
+
+
+def ingest_details(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_ops.merge_details(
+        read_bronze(spark, root, "listing_runs"),
+        read_bronze(spark, root, "detail_fetches"),
+        read_bronze(spark, root, "detail_items"),
+    ).merge.items
+
+
+def activities_missing_details(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_ops.merge_details(
+        read_bronze(spark, root, "listing_runs"),
+        read_bronze(spark, root, "detail_fetches"),
+        read_bronze(spark, root, "detail_items"),
+    ).missing
+
+
+def ingest_fit_files(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_ops.merge_fit_objects(
+        read_bronze(spark, root, "listing_runs"),
+        read_bronze(spark, root, "fit_fetches"),
+        read_bronze(spark, root, "fit_files"),
+    ).objects
