@@ -21,6 +21,9 @@ from stridelake.plans import activity_analytics as aa
 from stridelake.plans import listing_analytics as la
 from stridelake.plans import rebuild
 from stridelake.plans import telemetry_analytics as ta
+from stridelake.plans.ingest import Lakehouse, import_bronze, ingest_run
+from stridelake.plans.lakehouse import query as sql_query
+from stridelake.sinks.day_files import day_file_contents, write_day_files
 from stridelake.schemas import SILVER_SCHEMAS
 from stridelake.session import scratch_path
 from stridelake.sinks.silver import read_table
@@ -357,3 +360,56 @@ def ingest_fit_files(spark: SparkSession, root: str) -> DataFrame:
         read_bronze(spark, root, "fit_fetches"),
         read_bronze(spark, root, "fit_files"),
     ).objects
+
+
+def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Import the stored bronze into a fresh lakehouse, then ingest every listing run."""
+    lake = Lakehouse(spark, scratch_path(spark, "lakehouse"))
+    import_bronze(
+        lake,
+        read_bronze(spark, root, "summary_items"),
+        read_bronze(spark, root, "detail_items"),
+        read_bronze(spark, root, "fit_files"),
+    )
+    return ingest_run(
+        lake,
+        read_bronze(spark, root, "listing_runs"),
+        read_bronze(spark, root, "detail_fetches"),
+        read_bronze(spark, root, "fit_fetches"),
+    )
+
+
+def export_day_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stored summary and detail items as JSON day files, written below a scratch folder."""
+    items = read_bronze(spark, root, "summary_items").unionByName(read_bronze(spark, root, "detail_items"))
+    contents = day_file_contents(items)
+    write_day_files(contents, scratch_path(spark, "export"))
+    return contents
+
+
+# Example of a user's SQL over the three silver views: per activity type, activities
+# with their telemetry and detail-sample coverage.
+EXAMPLE_SQL = """
+SELECT a.activity_type,
+       count(*) AS activities,
+       sum(coalesce(f.records, 0)) AS fit_records,
+       sum(coalesce(m.samples, 0)) AS metric_samples
+FROM activities a
+LEFT JOIN (SELECT activity_id, count(*) AS records FROM fit_records GROUP BY activity_id) f USING (activity_id)
+LEFT JOIN (SELECT activity_id, count(*) AS samples FROM activity_metrics GROUP BY activity_id) m USING (activity_id)
+GROUP BY a.activity_type
+ORDER BY activities DESC
+"""
+
+
+def sql_over_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the silver tables, register those holding data as views, run SQL."""
+    silver = scratch_path(spark, "silver")
+    rebuild.rebuild_all(
+        spark,
+        read_bronze(spark, root, "summary_items"),
+        read_bronze(spark, root, "fit_files"),
+        read_bronze(spark, root, "detail_items"),
+        silver,
+    )
+    return sql_query(spark, silver, EXAMPLE_SQL)
