@@ -20,7 +20,9 @@ from stridelake.operators.listings import listing_rejects as rejected_listings
 from stridelake.plans import activity_analytics as aa
 from stridelake.plans import listing_analytics as la
 from stridelake.plans import rebuild
+from stridelake.plans import models
 from stridelake.plans import telemetry_analytics as ta
+from stridelake.plans.routes import similar_routes as route_pairs
 from stridelake.plans.ingest import Lakehouse, import_bronze, ingest_run
 from stridelake.plans.lakehouse import query as sql_query
 from stridelake.sinks.day_files import day_file_contents, write_day_files
@@ -413,3 +415,26 @@ def sql_over_tables(spark: SparkSession, root: str) -> DataFrame:
         silver,
     )
     return sql_query(spark, silver, EXAMPLE_SQL)
+
+
+# ---- learning, sampling and route matching ------------------------------------------
+
+
+def stratified_activity_sample(spark: SparkSession, root: str) -> DataFrame:
+    return models.stratified_sample(activities(spark, root), fraction=0.1)
+
+
+def start_location_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.start_location_clusters(activities(spark, root))
+
+
+def calorie_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.calorie_model(activities(spark, root))
+
+
+def activity_type_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return models.activity_type_classifier(activities(spark, root), fit_records(spark, root))
+
+
+def similar_routes(spark: SparkSession, root: str) -> DataFrame:
+    return route_pairs(fit_records(spark, root))
