@@ -7,6 +7,7 @@ so Catalyst prunes ``year``/``month`` partitions and pushes filters into the sca
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridelake.plans.rebuild import TABLE_ORDER, table_path
 from stridelake.schemas import SILVER_SCHEMAS
@@ -33,3 +34,28 @@ def query(spark: SparkSession, silver_root: str, sql: str) -> DataFrame:
     """Run Spark SQL over the silver views; errors propagate to the caller."""
     register_views(spark, silver_root)
     return spark.sql(sql)
+
+
+def row_counts_by_year(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each table overall (``is_total``) and per year (null year its own group).
+
+    Each table is grouped once by year; its total is summed from that small result,
+    so an empty table still reports a total of 0."""
+    parts = []
+    for name, table in tables.items():
+        per_year = table.groupBy("year").agg(F.count(F.lit(1)).alias("n"))
+        total = per_year.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
+        parts.append(
+            total.select(
+                F.lit(name).alias("table_name"), F.lit(True).alias("is_total"), F.lit(None).cast("int").alias("year"), "n"
+            )
+        )
+        parts.append(
+            per_year.select(
+                F.lit(name).alias("table_name"), F.lit(False).alias("is_total"), F.col("year").cast("int"), "n"
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

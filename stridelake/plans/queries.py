@@ -25,6 +25,7 @@ from stridelake.plans import telemetry_analytics as ta
 from stridelake.plans.routes import similar_routes as route_pairs
 from stridelake.plans.ingest import Lakehouse, import_bronze, ingest_run
 from stridelake.plans.lakehouse import query as sql_query
+from stridelake.plans.lakehouse import row_counts_by_year as count_rows_by_year
 from stridelake.sinks.day_files import day_file_contents, write_day_files
 from stridelake.schemas import SILVER_SCHEMAS
 from stridelake.session import scratch_path
@@ -438,3 +439,13 @@ def activity_type_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_routes(spark: SparkSession, root: str) -> DataFrame:
     return route_pairs(fit_records(spark, root))
+
+
+def row_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return count_rows_by_year(
+        {
+            "activities": activities(spark, root),
+            "activity_metrics": activity_metrics(spark, root),
+            "fit_records": fit_records(spark, root),
+        }
+    )
