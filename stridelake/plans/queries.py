@@ -30,7 +30,7 @@ from stridelake.sinks.day_files import day_file_contents, write_day_files
 from stridelake.schemas import SILVER_SCHEMAS
 from stridelake.session import scratch_path
 from stridelake.sinks.silver import read_table
-from stridelake.sources.tables import read_bronze
+from stridelake.sources.tables import read_bronze, spread
 
 
 def activities(spark: SparkSession, root: str) -> DataFrame:
@@ -38,11 +38,11 @@ def activities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_records(spark: SparkSession, root: str) -> DataFrame:
-    return fit_records_from_objects(read_bronze(spark, root, "fit_files"))
+    return fit_records_from_objects(spread(read_bronze(spark, root, "fit_files")))
 
 
 def activity_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return activity_metrics_from_items(read_bronze(spark, root, "detail_items"))
+    return activity_metrics_from_items(spread(read_bronze(spark, root, "detail_items")))
 
 
 # ---- rebuilds and SQL ---------------------------------------------------------------
@@ -56,13 +56,13 @@ def rebuild_activities(spark: SparkSession, root: str) -> DataFrame:
 
 def rebuild_fit_records(spark: SparkSession, root: str) -> DataFrame:
     silver = scratch_path(spark, "silver")
-    rebuild.rebuild_fit_records(read_bronze(spark, root, "fit_files"), silver)
+    rebuild.rebuild_fit_records(spread(read_bronze(spark, root, "fit_files")), silver)
     return read_table(spark, rebuild.table_path(silver, "fit_records"), SILVER_SCHEMAS["fit_records"])
 
 
 def rebuild_activity_metrics(spark: SparkSession, root: str) -> DataFrame:
     silver = scratch_path(spark, "silver")
-    rebuild.rebuild_activity_metrics(read_bronze(spark, root, "detail_items"), silver)
+    rebuild.rebuild_activity_metrics(spread(read_bronze(spark, root, "detail_items")), silver)
     return read_table(spark, rebuild.table_path(silver, "activity_metrics"), SILVER_SCHEMAS["activity_metrics"])
 
 

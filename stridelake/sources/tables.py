@@ -18,3 +18,16 @@ BRONZE_TABLES = [
 def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
     """``<root>/<name>.parquet``; the scan prunes to the columns a plan uses."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the session has cores.
+
+    Parquet splits by row group, so a small file holding large payloads (JSON
+    details, FIT archives) can arrive as a single split and its parsing or decoding
+    would run in one task.  Only such under-split scans are redistributed; a large
+    input already has more splits than cores and is left as it is (no shuffle)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
