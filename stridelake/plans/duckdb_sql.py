@@ -8,6 +8,8 @@ that SQL can state exactly have a statement here.
 
 from __future__ import annotations
 
+from stridelake.schemas import KNOWN_METRIC_KEYS
+
 # The activities table from stored summary items: typed projection, then the item
 # greatest in (file_path, item_pos) wins per activity.
 ACTIVITIES = """
@@ -371,3 +373,51 @@ SELECT activity_id, activity_name, coalesce(contains(lower(description), 'tempo'
 FROM latest
 WHERE coalesce(contains(lower(activity_name), 'tempo'), false) OR coalesce(contains(lower(description), 'tempo'), false)
 """
+
+ACTIVITIES_MISSING_DETAILS = over_listings(
+    """
+, usable AS (
+  SELECT DISTINCT activity_id FROM detail_fetches WHERE json_type(payload, '$.activityId') IN ('BIGINT', 'UBIGINT')
+)
+SELECT data_root, activity_id, min(day) AS first_day FROM valid
+WHERE activity_id NOT IN (SELECT activity_id FROM usable)
+GROUP BY data_root, activity_id
+"""
+)
+
+_HOME = "CASE WHEN strpos({p}, '/bronze/') > 0 THEN left({p}, strpos({p}, '/bronze/') - 1) ELSE {p} END"
+
+HOME_ACTIVITY_TOTALS = f"""
+WITH s AS (
+  SELECT {_HOME.format(p="file_path")} AS home, count(DISTINCT file_path) AS summary_files, count(*) AS summary_items,
+         count(DISTINCT CASE WHEN json_type(payload, '$.activityId') IN ('BIGINT', 'UBIGINT')
+                             THEN CAST(json_extract(payload, '$.activityId') AS BIGINT) END) AS summary_activities
+  FROM summary_items GROUP BY 1
+), d AS (
+  SELECT {_HOME.format(p="file_path")} AS home, count(*) AS detail_items FROM detail_items GROUP BY 1
+), f AS (
+  SELECT {_HOME.format(p="path")} AS home, count(*) AS fit_objects FROM fit_files GROUP BY 1
+)
+SELECT coalesce(s.home, d.home, f.home) AS home,
+       coalesce(summary_files, 0) AS summary_files, coalesce(summary_items, 0) AS summary_items,
+       coalesce(summary_activities, 0) AS summary_activities, coalesce(detail_items, 0) AS detail_items,
+       coalesce(fit_objects, 0) AS fit_objects
+FROM s FULL OUTER JOIN d ON s.home = d.home FULL OUTER JOIN f ON coalesce(s.home, d.home) = f.home
+"""
+
+_KNOWN_KEYS = ", ".join(f"'{key}'" for key in KNOWN_METRIC_KEYS)
+
+UNKNOWN_METRIC_KEYS = f"""
+WITH declared AS (
+  SELECT DISTINCT file_path, item_pos, CAST(json_extract(payload, '$.activityId') AS BIGINT) AS activity_id,
+         json_extract_string(descriptor, '$.key') AS key
+  FROM (
+    SELECT file_path, item_pos, payload, unnest(json_extract(payload, '$.metricDescriptors[*]')) AS descriptor
+    FROM detail_items
+    WHERE json_type(payload, '$.activityId') IN ('BIGINT', 'UBIGINT') AND json_type(payload, '$.metricDescriptors') = 'ARRAY'
+  )
+)
+SELECT activity_id, key, count(*) AS items FROM declared
+WHERE key IS NOT NULL AND key NOT IN ({_KNOWN_KEYS})
+GROUP BY activity_id, key
+"""
