@@ -8,7 +8,7 @@ that SQL can state exactly have a statement here.
 
 from __future__ import annotations
 
-from stridelake.schemas import KNOWN_METRIC_KEYS
+from stridelake.schemas import KNOWN_METRIC_KEYS, METRIC_COLUMNS, METRIC_VALUE_COLUMNS
 
 # The activities table from stored summary items: typed projection, then the item
 # greatest in (file_path, item_pos) wins per activity.
@@ -421,3 +421,86 @@ SELECT activity_id, key, count(*) AS items FROM declared
 WHERE key IS NOT NULL AND key NOT IN ({_KNOWN_KEYS})
 GROUP BY activity_id, key
 """
+
+
+def _metric_value(key: str) -> str:
+    index = f"i_{key}"
+    return (
+        f"CASE WHEN {index} >= 0 THEN TRY_CAST(json_extract_string(sample, '$.metrics[' || {index} || ']') AS DOUBLE) END"
+    )
+
+
+# The activity_metrics table from stored detail items: each payload's own descriptor
+# layout (the last descriptor of a key wins), one row per sample, then the sample last
+# in (file_path, item_pos, sample position) wins per (activity_id, timestamp).
+METRICS = f"""
+detail AS (
+  SELECT file_path, item_pos, CAST(json_extract(payload, '$.activityId') AS BIGINT) AS activity_id,
+         CASE WHEN json_type(payload, '$.metricDescriptors') = 'ARRAY' THEN json_extract(payload, '$.metricDescriptors') END AS descs,
+         CASE WHEN json_type(payload, '$.activityDetailMetrics') = 'ARRAY' THEN json_extract(payload, '$.activityDetailMetrics') END AS samples
+  FROM detail_items WHERE json_type(payload, '$.activityId') IN ('BIGINT', 'UBIGINT')
+),
+descriptor AS (
+  SELECT file_path, item_pos, d AS ordinal,
+         json_extract_string(descs, '$[' || d || '].key') AS key,
+         CASE WHEN json_type(descs, '$[' || d || '].metricsIndex') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(descs, '$[' || d || '].metricsIndex') AS BIGINT) END AS idx
+  FROM (SELECT file_path, item_pos, descs, unnest(range(CAST(json_array_length(descs) AS BIGINT))) AS d FROM detail WHERE descs IS NOT NULL)
+),
+layout AS (
+  SELECT file_path, item_pos,
+         {", ".join(f"arg_max(idx, ordinal) FILTER (WHERE key = '{key}') AS i_{key}" for key in KNOWN_METRIC_KEYS)}
+  FROM descriptor GROUP BY file_path, item_pos
+),
+sample AS (
+  SELECT d.file_path, d.item_pos, d.activity_id, s AS sample_pos, json_extract(d.samples, '$[' || s || ']') AS sample
+  FROM (SELECT *, unnest(range(CAST(json_array_length(samples) AS BIGINT))) AS s FROM detail WHERE samples IS NOT NULL) d
+),
+metric_rows AS (
+  SELECT sample.file_path, sample.item_pos, sample.sample_pos, sample.activity_id,
+         {", ".join(f"{_metric_value(key)} AS {column}" for key, column in METRIC_COLUMNS)}
+  FROM sample LEFT JOIN layout USING (file_path, item_pos)
+),
+activity_metrics AS (
+  SELECT activity_id,
+         CASE WHEN timestamp IS NOT NULL THEN epoch_ms(CAST(trunc(timestamp) AS BIGINT)) END AS timestamp,
+         {", ".join(METRIC_VALUE_COLUMNS)},
+         CAST(year(epoch_ms(CAST(trunc(timestamp) AS BIGINT))) AS INTEGER) AS year,
+         CAST(month(epoch_ms(CAST(trunc(timestamp) AS BIGINT))) AS INTEGER) AS month
+  FROM metric_rows
+  QUALIFY row_number() OVER (
+    PARTITION BY activity_id, CAST(trunc(timestamp) AS BIGINT) ORDER BY file_path DESC, item_pos DESC, sample_pos DESC
+  ) = 1
+)
+"""
+
+
+def over_metrics(body: str) -> str:
+    return f"WITH {METRICS} {body}"
+
+
+REBUILD_ACTIVITY_METRICS = over_metrics("SELECT * FROM activity_metrics")
+
+MINUTE_DOWNSAMPLE = over_metrics(
+    """
+SELECT activity_id, date_trunc('minute', timestamp) AS minute, count(*) AS samples,
+       avg(heart_rate) AS avg_heart_rate, avg(speed_mps) AS avg_speed_mps, max(elevation_m) AS max_elevation_m,
+       arg_max_null(distance_m, timestamp) AS last_distance_m
+FROM activity_metrics WHERE timestamp IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+METRICS_LONG_FORMAT = over_metrics(
+    " UNION ALL ".join(
+        f"SELECT activity_id, timestamp, '{c}' AS metric, {c} AS value FROM activity_metrics WHERE {c} IS NOT NULL"
+        for c in METRIC_VALUE_COLUMNS
+    )
+)
+
+METRIC_COVERAGE_BY_TYPE = f"WITH {ACTIVITIES}, {METRICS}, typed AS (" + """
+  SELECT m.*, a.activity_type FROM activity_metrics m LEFT JOIN activities a USING (activity_id)
+) """ + " UNION ALL ".join(
+    f"SELECT activity_type, '{c}' AS metric, count(*) AS rows, count({c}) AS present, count({c}) / count(*) AS share "
+    f"FROM typed GROUP BY activity_type"
+    for c in METRIC_VALUE_COLUMNS
+)
