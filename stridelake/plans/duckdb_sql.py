@@ -504,3 +504,98 @@ METRIC_COVERAGE_BY_TYPE = f"WITH {ACTIVITIES}, {METRICS}, typed AS (" + """
     f"FROM typed GROUP BY activity_type"
     for c in METRIC_VALUE_COLUMNS
 )
+
+
+def _day_file(category: str) -> str:
+    return (
+        f"data_root || '/bronze/{category}/year=' || strftime(day, '%Y') || '/month=' || strftime(day, '%m')"
+        " || '/day=' || strftime(day, '%d') || '.json'"
+    )
+
+
+def _merged_day_files(stored_table: str, upserts: str) -> str:
+    """Upsert rows ``upserts(file_path, activity_id, payload, version, first_seen)`` into
+    the day files of ``stored_table``: in touched files id-less items are dropped,
+    repeated ids collapse (later content, earlier slot), upserts replace in place and
+    new ids append in first-seen order; untouched files stay as stored."""
+    return f"""
+, touched AS (SELECT DISTINCT file_path FROM {upserts})
+, collapsed AS (
+  SELECT file_path, activity_id, arg_max(payload, item_pos) AS old, min(item_pos) AS slot FROM (
+    SELECT file_path, item_pos, payload,
+           CASE WHEN json_type(payload, '$.activityId') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(payload, '$.activityId') AS BIGINT) END AS activity_id
+    FROM {stored_table} WHERE file_path IN (SELECT file_path FROM touched)
+  ) WHERE activity_id IS NOT NULL GROUP BY file_path, activity_id
+)
+, newest AS (
+  SELECT file_path, activity_id, arg_max(payload, version) AS new, min(first_seen) AS first_seen
+  FROM {upserts} GROUP BY file_path, activity_id
+)
+, merged AS (
+  SELECT coalesce(c.file_path, n.file_path) AS file_path, coalesce(n.new, c.old) AS payload,
+         row_number() OVER (PARTITION BY coalesce(c.file_path, n.file_path)
+                            ORDER BY c.slot IS NULL, c.slot, n.first_seen) - 1 AS item_pos
+  FROM collapsed c FULL OUTER JOIN newest n ON c.file_path = n.file_path AND c.activity_id = n.activity_id
+)
+SELECT file_path, CAST(item_pos AS INTEGER) AS item_pos, payload FROM merged
+UNION ALL
+SELECT file_path, item_pos, payload FROM {stored_table} WHERE file_path NOT IN (SELECT file_path FROM touched)
+"""
+
+
+INGEST_SUMMARIES = over_listings(
+    f"""
+, upserts AS (
+  SELECT {_day_file("activities")} AS file_path, activity_id, payload,
+         (run_id, run_pos) AS version, (run_id, run_pos) AS first_seen
+  FROM valid
+)"""
+    + _merged_day_files("summary_items", "upserts")
+)
+
+INGEST_DETAILS = over_listings(
+    f"""
+, chosen AS (
+  SELECT activity_id, arg_max(payload, (fetched_at, run_id, payload)) AS payload FROM detail_fetches
+  WHERE json_type(payload, '$.activityId') IN ('BIGINT', 'UBIGINT') GROUP BY activity_id
+)
+, listed AS (
+  SELECT data_root, day, activity_id, min((run_id, run_pos)) AS first_seen FROM valid GROUP BY 1, 2, 3
+)
+, upserts AS (
+  SELECT {_day_file("activity_details")} AS file_path, activity_id, f.payload, 0 AS version, first_seen
+  FROM listed JOIN chosen f USING (activity_id)
+)"""
+    + _merged_day_files("detail_items", "upserts")
+)
+
+FIT_STORAGE_PROFILE = """
+SELECT CAST(regexp_extract(path, '/year=([0-9]+)/', 1) AS INTEGER) AS year,
+       CAST(regexp_extract(path, '/month=([0-9]+)/', 1) AS INTEGER) AS month,
+       count(*) AS objects, sum(length) AS bytes,
+       count(*) FILTER (WHERE hex(content) LIKE '504B0304%') AS zipped,
+       count(*) FILTER (WHERE hex(content) NOT LIKE '504B0304%' AND substr(hex(content), 17, 8) = '2E464954') AS raw_fit,
+       count(*) FILTER (WHERE hex(content) NOT LIKE '504B0304%' AND substr(hex(content), 17, 8) IS DISTINCT FROM '2E464954') AS other
+FROM fit_files GROUP BY 1, 2
+"""
+
+DETAIL_PAYLOAD_PROFILE = f"""
+WITH d AS (
+  SELECT file_path, item_pos,
+         CASE WHEN json_type(payload, '$.activityId') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(payload, '$.activityId') AS BIGINT) END AS activity_id,
+         CASE WHEN json_type(payload, '$.metricDescriptors') = 'ARRAY' THEN json_extract(payload, '$.metricDescriptors') END AS descs,
+         CASE WHEN json_type(payload, '$.activityDetailMetrics') = 'ARRAY' THEN json_extract(payload, '$.activityDetailMetrics') END AS samples
+  FROM detail_items
+)
+SELECT file_path, item_pos, activity_id,
+       CAST(coalesce(json_array_length(descs), 0) AS INTEGER) AS descriptors,
+       CAST(coalesce(json_array_length(samples), 0) AS INTEGER) AS samples,
+       CAST(coalesce((SELECT count(*) FROM (SELECT unnest(json_extract_string(descs, '$[*].key')) AS k)
+                      WHERE k IS NULL OR k NOT IN ({_KNOWN_KEYS})), 0) AS INTEGER) AS unknown_keys,
+       CAST(coalesce((SELECT count(*) FROM (SELECT unnest(json_extract(samples, '$[*]')) AS s)
+                      WHERE coalesce(json_array_length(s, '$.metrics'), 0) < coalesce(json_array_length(descs), 0)), 0)
+            AS INTEGER) AS short_samples
+FROM d
+"""
