@@ -38,13 +38,15 @@ def previous_in_order(
         lagged = lagged.withColumn(f"{prefix}{c}", F.lag(c).over(in_bucket))
     lagged = lagged.withColumn("_first", F.row_number().over(in_bucket) == 1)
 
-    tails = data.groupBy(*keys, "_bucket").agg(
-        F.max_by(F.struct(*carry), F.struct(*order)).alias("_tail")
+    tails = (
+        data.select(*keys, "_bucket", F.struct(*carry).alias("_carry"), F.struct(*order).alias("_order"))
+        .groupBy(*keys, "_bucket")
+        .agg(F.max_by("_carry", "_order").alias("_tail"))
     )
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
     tails = tails.select(*keys, "_bucket", F.lag("_tail").over(by_bucket).alias("_prev_tail"))
 
-    joined = lagged.join(tails, on=[*keys, "_bucket"], how="left")
+    joined = _join_on_bucket(lagged, tails, keys)
     for c in carry:
         joined = joined.withColumn(
             f"{prefix}{c}", F.when(F.col("_first"), F.col("_prev_tail")[c]).otherwise(F.col(f"{prefix}{c}"))
@@ -71,7 +73,44 @@ def running_sum_in_order(
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0.0)).alias("_offset"))
     return (
-        partial.join(offsets, on=[*keys, "_bucket"], how="left")
+        _join_on_bucket(partial, offsets, keys)
         .withColumn(name, F.col("_running") + F.col("_offset"))
         .drop("_bucket", "_value", "_running", "_offset")
     )
+
+
+def _join_on_bucket(rows: DataFrame, per_bucket: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of per-bucket values onto rows by ``keys + _bucket``, with the right
+    side's key columns renamed and an explicit condition (a USING join on a bucket
+    defined by an expression trips attribute binding in Spark's optimizer)."""
+    renamed = per_bucket.select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys],
+        F.col("_bucket").alias("_r_bucket"),
+        *[c for c in per_bucket.columns if c not in (*keys, "_bucket")],
+    )
+    condition = [rows[k] == renamed[f"_r_{k}"] for k in keys] + [rows["_bucket"] == renamed["_r_bucket"]]
+    joined = rows.join(renamed, on=condition, how="left")
+    return joined.drop(*[f"_r_{k}" for k in keys], "_r_bucket")
+
+
+def quantile_buckets(df: DataFrame, value: Column, buckets: int, relative_error: float = 0.001) -> Column:
+    """A bucket number monotone in ``value`` that splits the rows of ``df`` into about
+    ``buckets`` equal parts (at most 256), so a busy day or month does not become one
+    bucket.
+
+    The bucket boundaries are approximate quantiles (one small job; only the boundary
+    values reach the driver); the bucket of a row is the number of boundaries at or
+    below its value, found by a balanced tree of comparisons."""
+    buckets = max(1, min(buckets, 256))
+    probe = df.select(value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    cuts = sorted(set(probe.approxQuantile("_v", [i / buckets for i in range(1, buckets)], relative_error)))
+    return _count_at_or_below(value.cast("double"), cuts, 0)
+
+
+def _count_at_or_below(v: Column, cuts: list[float], offset: int) -> Column:
+    if not cuts:
+        return F.lit(offset)
+    mid = len(cuts) // 2
+    return F.when(v < F.lit(cuts[mid]), _count_at_or_below(v, cuts[:mid], offset)).otherwise(
+        _count_at_or_below(v, cuts[mid + 1 :], offset + mid + 1)
+    )

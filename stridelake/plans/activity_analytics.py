@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.calendar import epoch_seconds, iso_week, iso_weekday, iso_year
-from stridelake.operators.ordering import previous_in_order, running_sum_in_order
+from stridelake.operators.ordering import previous_in_order, quantile_buckets, running_sum_in_order
 from stridelake.schemas import ACTIVITIES
 
 
@@ -21,6 +21,11 @@ def _km():
     return F.col("distance_m") / 1000.0
 
 
+def _bucket_count(df: DataFrame) -> int:
+    """Buckets for order-dependent work: a few per core of the session."""
+    return max(4, 4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def count_by_type(activities: DataFrame) -> DataFrame:
     """Activities per type, largest first; null type is its own group."""
     return activities.groupBy("activity_type").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"))
@@ -36,7 +41,7 @@ def rest_gaps(activities: DataFrame) -> DataFrame:
     with_prev = previous_in_order(
         started,
         keys=[],
-        bucket=F.to_date("start_time_utc"),
+        bucket=quantile_buckets(started, epoch_seconds(F.col("start_time_utc")), _bucket_count(activities)),
         order=["start_time_utc", "activity_id"],
         carry=["activity_id", "start_time_utc", "duration"],
     )
@@ -54,7 +59,7 @@ def cumulative_distance_ytd(activities: DataFrame) -> DataFrame:
     out = running_sum_in_order(
         started,
         keys=["year"],
-        bucket=F.to_date("start_time_local"),
+        bucket=quantile_buckets(started, epoch_seconds(F.col("start_time_local")), _bucket_count(activities)),
         order=["start_time_local", "activity_id"],
         value=F.coalesce(_km(), F.lit(0.0)),
         name="ytd_km",
