@@ -599,3 +599,9 @@ SELECT file_path, item_pos, activity_id,
             AS INTEGER) AS short_samples
 FROM d
 """
+
+EXPORT_DAY_FILES = """
+SELECT file_path, '[' || string_agg(payload, ',' ORDER BY item_pos) || ']' AS content
+FROM (SELECT file_path, item_pos, payload FROM summary_items UNION ALL SELECT file_path, item_pos, payload FROM detail_items)
+GROUP BY file_path
+"""
