@@ -13,6 +13,15 @@ START = int(dt.datetime(2026, 1, 5, 8, 0, 0, tzinfo=dt.timezone.utc).timestamp()
 ROOT = "s3a://bucket/home-a/bronze/fit/year=2026/month=01/day=05"
 
 
+def broken_deflate(archive: bytes) -> bytes:
+    """Deliberately corrupted for the test: scramble the compressed member data."""
+    data = bytearray(archive)
+    start = 30 + data[26] + (data[27] << 8) + data[28] + (data[29] << 8)
+    for i in range(start, start + 16):
+        data[i] ^= 0x5A
+    return bytes(data)
+
+
 def objects(spark, rows):
     return spark.createDataFrame(rows, "path string, content binary")
 
@@ -67,7 +76,7 @@ def test_first_fit_member_is_used(spark):
 def test_bad_objects_are_isolated_with_reasons(spark):
     good = encode(sample_records(START, 5))
     corrupted = bytearray(good)
-    corrupted[40] ^= 0xFF
+    corrupted[40] ^= 0xFF  # deliberately corrupted for the test: the CRC no longer matches
     rows = [
         (f"{ROOT}/7010.zip", zipped({"7010.fit": good})),
         (f"{ROOT}/not-an-id.zip", zipped({"x.fit": good})),
@@ -77,6 +86,7 @@ def test_bad_objects_are_isolated_with_reasons(spark):
         (f"{ROOT}/7014.zip", bytes(corrupted)),
         (f"{ROOT}/7015.zip", good[: len(good) // 2]),
         (f"{ROOT}/7016.zip", encode([])),
+        (f"{ROOT}/7017.zip", broken_deflate(zipped({"7017.fit": good}))),
     ]
     reasons = {r["path"].rsplit("/", 1)[1]: r["reason"] for r in fit_quarantine(objects(spark, rows)).collect()}
     assert reasons == {
@@ -87,6 +97,7 @@ def test_bad_objects_are_isolated_with_reasons(spark):
         "7014.zip": "bad_file",
         "7015.zip": "bad_file",
         "7016.zip": "no_records",
+        "7017.zip": "unreadable",
     }
     out = fit_records_from_objects(objects(spark, rows))
     assert {r["activity_id"] for r in out.select("activity_id").distinct().collect()} == {7010}
