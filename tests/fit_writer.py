@@ -83,3 +83,29 @@ def sample_records(start_epoch: int, seconds: int, hr0: int = 120, power: bool =
             row["power"] = 200
         rows.append(row)
     return rows
+
+
+def encode_compressed(records: list[dict]) -> bytes:
+    """Like ``encode``, but only the first record carries a full timestamp; later ones
+    use compressed-timestamp headers (5-bit offset) with a definition without field 253."""
+    keys = [k for k in records[0] if k != "timestamp"]
+    body = bytearray()
+    body += bytes([0x40, 0, 0]) + struct.pack("<H", 0) + bytes([1, 0, 1, 0x00]) + bytes([0x00, 4])
+    full = ["timestamp"] + keys
+    body += bytes([0x42, 0, 0]) + struct.pack("<H", 20) + bytes([len(full)])
+    for key in full:
+        number, size, base, _ = RECORD_FIELDS[key]
+        body += bytes([number, size, base])
+    body += bytes([0x41, 0, 0]) + struct.pack("<H", 20) + bytes([len(keys)])
+    for key in keys:
+        number, size, base, _ = RECORD_FIELDS[key]
+        body += bytes([number, size, base])
+    first = records[0]
+    body += bytes([0x02]) + struct.pack("<" + "".join(RECORD_FIELDS[k][3] for k in full), *[first[k] for k in full])
+    fmt = "<" + "".join(RECORD_FIELDS[k][3] for k in keys)
+    for record in records[1:]:
+        header = 0x80 | (1 << 5) | (record["timestamp"] & 0x1F)
+        body += bytes([header]) + struct.pack(fmt, *[record[k] for k in keys])
+    header = bytearray(struct.pack("<BBHI4s", 12, 0x10, 2132, len(body), b".FIT"))
+    data = bytes(header) + bytes(body)
+    return data + struct.pack("<H", _crc(data))

@@ -125,3 +125,13 @@ def test_crc_matches_bitwise_definition():
 
     payload = bytes(range(256)) * 3
     assert fit_codec.crc16(payload) == _crc(payload)
+
+
+def test_compressed_timestamps_roll_over(spark):
+    from tests.fit_writer import encode_compressed
+
+    records = sample_records(START, 70)  # 70 seconds: the 5-bit offset wraps twice
+    data = encode_compressed(records)
+    out = fit_records_from_objects(objects(spark, [(f"{ROOT}/7040.zip", data)])).orderBy("timestamp").collect()
+    assert [r["timestamp"] for r in out] == [dt.datetime(2026, 1, 5, 8, 0, 0) + dt.timedelta(seconds=s) for s in range(70)]
+    assert [r["heart_rate"] for r in out] == [120 + s for s in range(70)]
