@@ -55,27 +55,29 @@ CALORIE_FEATURES = ["duration_sec", "distance_m", "avg_hr", "max_hr", "elevation
 
 def calorie_model(activities: DataFrame, seed: int = 5) -> DataFrame:
     """Gradient-boosted trees from duration, distance, heart rate, climb and type to
-    calories, trained on activities with recorded calories; returns the held-out
-    activities with recorded and predicted calories."""
-    labelled = activities.where(F.col("calories").isNotNull()).select(
+    calories, trained on activities with recorded calories outside a held-out share.
+    Every activity is scored: ``held_out`` marks recorded activities kept out of
+    training (for evaluation); activities without recorded calories get an estimate."""
+    data = activities.select(
         "activity_id",
         F.coalesce("activity_type", F.lit("unknown")).alias("type"),
         *[F.col(c).cast("double") for c in CALORIE_FEATURES],
         F.col("calories").alias("label"),
+        (F.col("calories").isNotNull() & holdout_flag()).alias("held_out"),
     )
     imputer = Imputer(inputCols=CALORIE_FEATURES, outputCols=[f"{c}_f" for c in CALORIE_FEATURES], strategy="median")
     indexer = StringIndexer(inputCol="type", outputCol="type_ix", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=["type_ix"], outputCols=["type_vec"], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_f" for c in CALORIE_FEATURES] + ["type_vec"], outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=4, seed=seed)
-    test = holdout_flag()
-    model = Pipeline(stages=[imputer, indexer, encoder, assembler, gbt]).fit(labelled.where(~test))
-    scored = model.transform(labelled.where(test))
-    return scored.select(
+    training = data.where(F.col("label").isNotNull() & ~F.col("held_out"))
+    model = Pipeline(stages=[imputer, indexer, encoder, assembler, gbt]).fit(training)
+    return model.transform(data).select(
         "activity_id",
         F.col("type").alias("activity_type"),
         F.col("label").alias("calories"),
         F.col("prediction").alias("predicted_calories"),
+        "held_out",
     )
 
 
@@ -110,18 +112,24 @@ TYPE_FEATURES = [
 
 def activity_type_classifier(activities: DataFrame, fit: DataFrame, seed: int = 13) -> DataFrame:
     """Random forest from summary measures and telemetry summaries to the recorded
-    activity type; returns held-out activities with recorded and predicted type."""
-    joined = activities.where(F.col("activity_type").isNotNull()).join(telemetry_features(fit), "activity_id", "left")
+    activity type, trained outside a held-out share of typed activities.  Every
+    activity is scored: ``held_out`` marks typed activities kept out of training;
+    activities without a recorded type get a predicted one."""
+    joined = activities.join(telemetry_features(fit), "activity_id", "left")
     data = joined.select(
-        "activity_id", "activity_type", *[F.col(c).cast("double").alias(c) for c in TYPE_FEATURES]
+        "activity_id",
+        "activity_type",
+        *[F.col(c).cast("double").alias(c) for c in TYPE_FEATURES],
+        (F.col("activity_type").isNotNull() & holdout_flag()).alias("held_out"),
     ).na.fill(0.0, subset=[c for c in TYPE_FEATURES if c.startswith("fit_")])
     imputer = Imputer(inputCols=TYPE_FEATURES, outputCols=[f"{c}_f" for c in TYPE_FEATURES], strategy="median")
-    labels = StringIndexer(inputCol="activity_type", outputCol="label", handleInvalid="keep")
+    labels = StringIndexer(inputCol="activity_type", outputCol="label", handleInvalid="skip")
     assembler = VectorAssembler(inputCols=[f"{c}_f" for c in TYPE_FEATURES], outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60, maxDepth=8, seed=seed)
-    test = holdout_flag()
-    model = Pipeline(stages=[imputer, labels, assembler, forest]).fit(data.where(~test))
-    names = model.stages[1].labels
-    scored = model.transform(data.where(test))
+    training = data.where(F.col("activity_type").isNotNull() & ~F.col("held_out"))
+    fitted = Pipeline(stages=[imputer, labels, assembler, forest]).fit(training)
+    imputer_model, label_model, _, forest_model = fitted.stages
+    names = label_model.labels
+    scored = forest_model.transform(assembler.transform(imputer_model.transform(data)))
     predicted = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int") + 1)
-    return scored.select("activity_id", "activity_type", predicted.alias("predicted_type"))
+    return scored.select("activity_id", "activity_type", predicted.alias("predicted_type"), "held_out")

@@ -38,8 +38,11 @@ def test_similar_routes_finds_every_close_pair(spark):
 
 
 def test_calorie_model_beats_the_mean_on_held_out_activities(spark):
-    scored = q.calorie_model(spark, data_dir("sf0.1"))
-    stats = scored.agg(
+    folder = data_dir("sf0.1")
+    scored = q.calorie_model(spark, folder)
+    assert scored.count() == q.activities(spark, folder).count()
+    assert scored.where("predicted_calories IS NULL").count() == 0
+    stats = scored.where("held_out").agg(
         F.avg((F.col("calories") - F.col("predicted_calories")) ** 2).alias("mse"),
         F.var_pop("calories").alias("var"),
         F.count(F.lit(1)).alias("n"),
@@ -49,7 +52,11 @@ def test_calorie_model_beats_the_mean_on_held_out_activities(spark):
 
 
 def test_type_classifier_beats_the_majority_class(spark):
-    scored = q.activity_type_classifier(spark, data_dir("sf0.1"))
+    folder = data_dir("sf0.1")
+    every = q.activity_type_classifier(spark, folder)
+    assert every.count() == q.activities(spark, folder).count()
+    assert every.where("predicted_type IS NULL").count() == 0
+    scored = every.where("held_out")
     n = scored.count()
     accuracy = scored.where(F.col("activity_type") == F.col("predicted_type")).count() / n
     majority = scored.groupBy("activity_type").count().agg(F.max("count")).first()[0] / n
