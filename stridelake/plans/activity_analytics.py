@@ -356,18 +356,16 @@ def acute_chronic_load(activities: DataFrame) -> DataFrame:
     )
 
 
-def _hour(seconds):
-    return F.floor(seconds / 3600).cast("long")
-
-
 def overlapping_recordings(activities: DataFrame, min_overlap_sec: float = 60.0) -> DataFrame:
     """Pairs of same-type activities whose recorded spans overlap by at least
     ``min_overlap_sec``.
 
     Every overlapping pair has one member starting inside the other's span, so each
-    span is matched only against activities starting inside it: spans are exploded
-    into the hours they cover and joined on ``(activity_type, start hour)``.  No pair
-    is generated that does not overlap.
+    span is matched only against activities starting inside it.  Spans are cut into
+    time buckets sized to the span (one hour for spans up to 16 hours, doubling
+    beyond), so a span yields at most about 17 buckets however long it is; starts
+    are bucketed at each size in use and joined on ``(activity_type, size, bucket)``.
+    No pair is generated that does not overlap.
     """
     spans = activities.where(
         F.col("start_time_utc").isNotNull() & F.col("duration_sec").isNotNull() & F.col("activity_type").isNotNull()
@@ -377,21 +375,33 @@ def overlapping_recordings(activities: DataFrame, min_overlap_sec: float = 60.0)
         epoch_seconds(F.col("start_time_utc")).alias("s"),
         "duration_sec",
     ).withColumn("e", F.col("s") + F.col("duration_sec"))
-    covering = spans.where(F.col("duration_sec") > 0).select(
-        F.col("activity_id").alias("a_id"),
-        "activity_type",
-        F.col("s").alias("a_s"),
-        F.col("e").alias("a_e"),
-        F.explode(F.sequence(_hour(F.col("s")), _hour(F.col("e")))).alias("hour"),
+    hours = F.col("duration_sec") / 3600.0
+    level = F.when(hours <= 16, F.lit(0)).otherwise(F.ceil(F.log2(hours / 16))).cast("int")
+    width = F.pow(F.lit(2.0), F.col("level")) * 3600.0
+    covering = (
+        spans.where(F.col("duration_sec") > 0)
+        .withColumn("level", level)
+        .select(
+            F.col("activity_id").alias("a_id"),
+            "activity_type",
+            "level",
+            F.col("s").alias("a_s"),
+            F.col("e").alias("a_e"),
+            F.explode(
+                F.sequence(F.floor(F.col("s") / width).cast("long"), F.floor(F.col("e") / width).cast("long"))
+            ).alias("bucket"),
+        )
     )
+    # bucket sizes in use: one small value per doubling of the longest span
+    levels = [r[0] for r in covering.select("level").distinct().collect()]
     starting = spans.select(
         F.col("activity_id").alias("b_id"),
         "activity_type",
         F.col("s").alias("b_s"),
         F.col("e").alias("b_e"),
-        _hour(F.col("s")).alias("hour"),
-    )
-    pairs = covering.join(starting, ["activity_type", "hour"]).where(
+        F.explode(F.array(*[F.lit(lv) for lv in levels] or [F.lit(0)])).alias("level"),
+    ).withColumn("bucket", F.floor(F.col("b_s") / width).cast("long"))
+    pairs = covering.join(starting, ["activity_type", "level", "bucket"]).where(
         (F.col("b_id") != F.col("a_id"))
         & (F.col("b_s") < F.col("a_e"))
         & ((F.col("b_s") > F.col("a_s")) | ((F.col("b_s") == F.col("a_s")) & (F.col("b_id") > F.col("a_id"))))
