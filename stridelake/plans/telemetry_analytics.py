@@ -233,15 +233,26 @@ def power_curve(fit: DataFrame, windows: tuple[int, ...] = (5, 60, 300, 1200)) -
 
 
 def best_efforts(fit: DataFrame, targets: tuple[int, ...] = (1000, 5000, 10000)) -> DataFrame:
-    """Fastest time to cover each target distance within an activity.
-
-    For every record ``j`` a range frame over distance finds the latest earlier
-    record ``i`` with ``distance(i) <= distance(j) - target``; with FIT's cumulative
-    distance that ``i`` is the best start for ``j``.
+    """Fastest time to cover each target distance within an activity: the least
+    ``t2 - t1`` over record pairs with ``t1 < t2`` and ``distance(t2) - distance(t1) >= target``.
+
+    Activities whose distance never decreases in time (FIT distance is cumulative)
+    use a range frame over distance: for every record ``j`` it finds the latest record
+    with ``distance <= distance(j) - target``, which then also lies before ``j``.  The
+    few activities whose distance does decrease are solved exactly per activity
+    (``applyInPandas``; one activity's records are bounded by its recording length).
     """
-    rows = fit.where(F.col("distance").isNotNull()).select("activity_id", "distance", _seconds(F.col("timestamp")).alias("sec"))
+    rows = fit.where(F.col("distance").isNotNull()).select(
+        "activity_id", "distance", _seconds(F.col("timestamp")).alias("sec")
+    )
+    in_time = Window.partitionBy("activity_id").orderBy("sec")
+    drops = rows.withColumn("_drop", F.col("distance") < F.lag("distance").over(in_time))
+    shape = drops.groupBy("activity_id").agg(F.coalesce(F.max("_drop"), F.lit(False)).alias("_decreasing"))
+    monotone = rows.join(shape.where(~F.col("_decreasing")).select("activity_id"), "activity_id", "left_semi")
+    irregular = rows.join(shape.where(F.col("_decreasing")).select("activity_id"), "activity_id", "left_semi")
+
     by_dist = Window.partitionBy("activity_id").orderBy("distance")
-    framed = rows.select(
+    framed = monotone.select(
         "activity_id",
         "sec",
         *[F.max("sec").over(by_dist.rangeBetween(Window.unboundedPreceding, -int(t))).alias(f"t{t}") for t in targets],
@@ -255,9 +266,44 @@ def best_efforts(fit: DataFrame, targets: tuple[int, ...] = (1000, 5000, 10000))
             "x"
         ),
     )
-    return stacked.where(F.col("x.v").isNotNull()).select(
+    fast = stacked.where(F.col("x.v").isNotNull()).select(
         "activity_id", F.col("x.target_m").alias("target_m"), F.col("x.v").cast("bigint").alias("best_seconds")
     )
+    exact = irregular.groupBy("activity_id").applyInPandas(
+        lambda pdf: _best_efforts_exact(pdf, targets), "activity_id long, target_m int, best_seconds long"
+    )
+    return fast.unionByName(exact)
+
+
+def _best_efforts_exact(pdf, targets):
+    """One activity: for each record, the latest earlier record at or below
+    ``distance - target`` is on a stack of right-to-left distance minima; a binary
+    search over that stack finds it."""
+    import bisect
+
+    import pandas as pd
+
+    ordered = pdf.sort_values("sec", kind="stable")
+    secs = ordered["sec"].tolist()
+    dists = ordered["distance"].tolist()
+    best = {t: None for t in targets}
+    stack_d: list[float] = []
+    stack_t: list[int] = []
+    for sec, dist in zip(secs, dists):
+        for t in targets:
+            k = bisect.bisect_right(stack_d, dist - t)
+            if k and stack_t[k - 1] < sec:
+                gap = sec - stack_t[k - 1]
+                if best[t] is None or gap < best[t]:
+                    best[t] = gap
+        while stack_d and stack_d[-1] >= dist:
+            stack_d.pop()
+            stack_t.pop()
+        stack_d.append(dist)
+        stack_t.append(sec)
+    aid = int(pdf["activity_id"].iloc[0])
+    rows = [(aid, t, v) for t, v in best.items() if v is not None]
+    return pd.DataFrame(rows, columns=["activity_id", "target_m", "best_seconds"])
 
 
 def km_splits(fit: DataFrame) -> DataFrame:

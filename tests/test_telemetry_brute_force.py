@@ -4,6 +4,7 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from stridelake.plans import queries as q
 from stridelake.plans import telemetry_analytics as ta
@@ -113,3 +114,36 @@ def test_asof_join(spark, telemetry):
             cands = [s for s in samples.get(aid, []) if r["timestamp"] - dt.timedelta(seconds=30) <= s[0] <= r["timestamp"]]
             want = max(cands) if cands else (None, None)
             assert got[(aid, r["timestamp"])] == want
+
+
+def test_best_efforts_with_decreasing_distance(spark):
+    import random
+
+    # made-up telemetry: distance with GPS-like drops back, plus a monotone activity
+    rng = random.Random(9)
+    rows, d = [], 0.0
+    for s in range(900):
+        d = max(0.0, d + rng.uniform(-8, 14))
+        rows.append((1, s, d))
+    rows += [(2, s, 4.0 * s) for s in range(600)]
+    fit = spark.createDataFrame(rows, "activity_id long, s int, distance double").select(
+        "activity_id",
+        F.timestamp_add("SECOND", F.col("s"), F.lit("2026-01-05 08:00:00").cast("timestamp_ntz")).alias("timestamp"),
+        "distance",
+    )
+    expected = {}
+    by_act = defaultdict(list)
+    for aid, s, dist in rows:
+        by_act[aid].append((s, dist))
+    for aid, recs in by_act.items():
+        for target in (1000, 5000, 10000):
+            best = None
+            for j in range(len(recs)):
+                for i in range(j):
+                    if recs[j][1] - recs[i][1] >= target:
+                        gap = recs[j][0] - recs[i][0]
+                        best = gap if best is None or gap < best else best
+            if best is not None:
+                expected[(aid, target)] = best
+    got = {(r[0], r[1]): r[2] for r in ta.best_efforts(fit).collect()}
+    assert got == expected
