@@ -246,10 +246,11 @@ def best_efforts(fit: DataFrame, targets: tuple[int, ...] = (1000, 5000, 10000))
         "activity_id", "distance", _seconds(F.col("timestamp")).alias("sec")
     )
     in_time = Window.partitionBy("activity_id").orderBy("sec")
-    drops = rows.withColumn("_drop", F.col("distance") < F.lag("distance").over(in_time))
-    shape = drops.groupBy("activity_id").agg(F.coalesce(F.max("_drop"), F.lit(False)).alias("_decreasing"))
-    monotone = rows.join(shape.where(~F.col("_decreasing")).select("activity_id"), "activity_id", "left_semi")
-    irregular = rows.join(shape.where(F.col("_decreasing")).select("activity_id"), "activity_id", "left_semi")
+    drops = rows.withColumn("_drop", F.coalesce(F.col("distance") < F.lag("distance").over(in_time), F.lit(False)))
+    # both paths read this one frame, partitioned by activity: Spark reuses its shuffle
+    flagged = drops.withColumn("_decreasing", F.max("_drop").over(Window.partitionBy("activity_id"))).drop("_drop")
+    monotone = flagged.where(~F.col("_decreasing")).drop("_decreasing")
+    irregular = flagged.where(F.col("_decreasing")).drop("_decreasing")
 
     by_dist = Window.partitionBy("activity_id").orderBy("distance")
     framed = monotone.select(
