@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import bpe, quality_grades, quality_rules, source_mix
+from stridelake.llm import bpe, language_id, quality_grades, quality_rules, source_mix, url_filter, vector_search
+
+#: Hosts and path prefixes that are accepted or rejected whatever their addresses look like.
+URL_RULES = {
+    "org/": True,
+    "example.org/es/": False,
+    "example.org/en/1": False,
+    "com/fr/": True,
+    "com/de/": False,
+}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +34,16 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Accept or reject the address of every page, by rule or else by character models."""
+    return url_filter.judge(table(spark, folder, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products for every hundredth vector, among all others."""
+    return vector_search.largest_products(table(spark, folder, "embeddings"), "vec_id % 100 = 0")
+
+
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text as byte-level BPE tokens and decode the tokens again."""
     automaton = bpe.load()
@@ -37,6 +56,15 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell the language of every text; a quarter of the documents, by a checksum of their
+    number, is held out of the learning to measure accuracy."""
+    documents = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    told = language_id.identify(documents, language_id.fit(documents.where(~held_out)))
+    return told.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def judged_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every text by plain rules and compare its n-grams with trusted texts."""
     return quality_rules.judge(table(spark, folder, "documents"))
