@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import bpe, language_id, quality_grades, quality_rules, source_mix, url_filter, vector_search
+from stridelake.llm import (
+    bpe,
+    language_id,
+    near_duplicates,
+    quality_grades,
+    quality_rules,
+    repeated_passages,
+    source_mix,
+    url_filter,
+    vector_search,
+)
 
 #: Hosts and path prefixes that are accepted or rejected whatever their addresses look like.
 URL_RULES = {
@@ -56,6 +66,13 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 50 words and more that an earlier document has already."""
+    return repeated_passages.remove_repeated(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
 def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Tell the language of every text; a quarter of the documents, by a checksum of their
     number, is held out of the learning to measure accuracy."""
@@ -65,6 +82,11 @@ def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
     return told.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share 85% of their 5-word shingles; one of each group is kept."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), percent=85)
+
+
 def judged_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every text by plain rules and compare its n-grams with trusted texts."""
     return quality_rules.judge(table(spark, folder, "documents"))
