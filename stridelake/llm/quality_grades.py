@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -117,22 +117,26 @@ def fit_on_sample(
     return fit(rows["_text"].to_pylist(), rows["grade"].to_pylist())
 
 
-def grade(documents: DataFrame, model: GradeModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``expected_grade`` and ``top_chance`` (the probability of the highest grade)
-    of every document.  An empty or null text has merit zero, which well-fitted thresholds
-    put below the highest grade.  Repeated rows are graded each; other columns are left out."""
+def grade(
+    documents: DataFrame, model: GradeModel, carry: Sequence[str] = ("doc_id",), text: str = "text"
+) -> DataFrame:
+    """The columns ``carry``, then ``expected_grade`` and ``top_chance`` (the probability of the
+    highest grade) of every document.  An empty or null text has merit zero, which well-fitted
+    thresholds put below the highest grade.  Repeated rows are graded each; other columns are
+    left out."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    carry = list(carry)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = _Slots()
         for batch in batches:
-            for part in batches_of_bytes(batch, text):
-                tails = np.array([shared.value.tails(t, slots) for t in part.column(text).to_pylist()])
+            for part in batches_of_bytes(batch, "_text"):
+                tails = np.array([shared.value.tails(t, slots) for t in part["_text"].to_pylist()])
                 yield pa.record_batch(
-                    [part.column(key), pa.array(tails.sum(axis=1)), pa.array(tails[:, -1])],
-                    names=[key, "expected_grade", "top_chance"],
+                    [*(part[c] for c in carry), pa.array(tails.sum(axis=1)), pa.array(tails[:, -1])],
+                    names=[*carry, "expected_grade", "top_chance"],
                 )
 
-    wanted = documents.select(F.col(key), F.col(text).cast("string").alias(text))
-    kind = wanted.schema[key].dataType.simpleString()
-    return wanted.mapInArrow(run, f"`{key}` {kind}, expected_grade double, top_chance double")
+    wanted = documents.select(*carry, F.col(text).cast("string").alias("_text"))
+    columns = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in wanted.schema[:-1])
+    return wanted.mapInArrow(run, f"{columns}expected_grade double, top_chance double")

@@ -13,6 +13,7 @@ from stridelake.llm import (
     bpe,
     language_id,
     near_duplicates,
+    personal_data,
     quality_grades,
     quality_rules,
     repeated_passages,
@@ -66,6 +67,20 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def found_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find e-mail and network addresses, card and telephone numbers in every text."""
+    found = personal_data.personal_data(table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["base"])
+    kinds = F.transform(base, lambda s: s["kind"])
+    return found.select(
+        "doc_id",
+        *[(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.FORMATS],
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages of 50 words and more that an earlier document has already."""
     return repeated_passages.remove_repeated(table(spark, folder, "documents")).select(

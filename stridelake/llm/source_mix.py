@@ -113,6 +113,15 @@ def mix(
     return take(sized, plan).select(key, "source", "size", "source_size", "target", "copies"), plan
 
 
+def mixed_rows(documents: DataFrame, weights: DataFrame, share: float = 1.0, epochs: int = 3, seed: int = 0) -> DataFrame:
+    """The documents as the mix takes them: each row as often as ``mix`` says, with its own columns."""
+    _, plan = mix(documents, weights, share, epochs, seed)
+    own = F.struct(*[F.col(c) for c in documents.columns])
+    rows = documents.select(own.alias("own"), "source", draw("doc_id", seed).alias("draw"))
+    taken = take(rows, plan.select("source", "whole", "cut")).where("copies > 0")
+    return taken.select("own", F.explode(F.sequence(F.lit(1), "copies"))).select("own.*")
+
+
 def take(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Join the plan to rows with ``source`` and ``draw`` and add ``copies``."""
     named = plan.withColumnRenamed("source", "_name")
