@@ -8,10 +8,10 @@ arc from each state that has an arc ``u`` to the state after ``v``.  All arcs of
 token lead to the same state, so a state is named by the token before it, and an arc
 is looked up by undoing gadgets from the newest to the oldest (``has_arc``).
 
-Encoding reads bytes, so the automaton is made deterministic over bytes: its states
-are sets of partly read tokens.  These transitions are worked out when a text first
-needs them and kept in a table; the table is emptied when it is full, which costs time
-and never changes a result.
+Every beginning of a word has exactly one accepted encoding.  So a word is read from left
+to right, and at each place the one token is taken that has an arc from the state reached
+where it begins.  Arcs are worked out when a text first needs them and kept in a table;
+a full table is emptied, which costs time and never changes a result.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ WORD = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-_TABLE_LIMIT = 1_000_000
-_WORD_LIMIT = 300_000
+_ARC_LIMIT = 500_000
+_WORD_LIMIT = 200_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -65,7 +65,6 @@ class MergeAutomaton:
         self.token_at: dict[int, int] = {}
         for token in self.born:
             self._spell(token)
-        self.inner = {node >> 8 for node in self.next_node}
 
     @classmethod
     def from_file(cls, path: str) -> MergeAutomaton:
@@ -108,9 +107,7 @@ class MergeAutomaton:
 
 
 class Encoder:
-    """Encodes words by table, and texts word by word.  A worker process keeps one."""
-
-    START = -1
+    """Encodes words by the table of arcs, and texts word by word.  A worker process keeps one."""
 
     def __init__(self, automaton: MergeAutomaton):
         self.automaton = automaton
@@ -118,46 +115,32 @@ class Encoder:
         self.split = regex.compile(WORD).findall
         marks = "|".join(regex.escape(s) for s in sorted(automaton.special, key=len, reverse=True))
         self.special = regex.compile(f"({marks})") if marks else None
-        self._empty_table()
-
-    def _empty_table(self) -> None:
-        start = ((self.START, 0),)
-        self.states, self.numbers, self.table = [start], {start: 0}, {}
-
-    def _step(self, state: int, byte: int) -> int:
-        """The state after one more byte; its last part names the token that ends there."""
-        a, threads, last = self.automaton, [], None
-        for before, node in self.states[state]:
-            node = a.next_node.get(node << 8 | byte)
-            if node is not None:
-                if node in a.inner:
-                    threads.append((before, node))
-                if last is None:
-                    token = a.token_at.get(node)
-                    if token is not None and (before == self.START or a.has_arc(before, token)):
-                        last = token
-        if last is None:
-            raise ValueError(f"the vocabulary has no token for byte {byte}")
-        reached = (*threads, (last, 0))
-        number = self.numbers.setdefault(reached, len(self.states))
-        if number == len(self.states):
-            self.states.append(reached)
-        self.table[state << 8 | byte] = number
-        return number
+        self.arcs: dict[int, bool] = {}
 
     def word(self, word: bytes) -> list[int]:
-        if len(self.table) > _TABLE_LIMIT:
-            self._empty_table()
-        state, path, table = 0, [], self.table
-        for byte in word:
-            at = state << 8 | byte
-            state = table[at] if at in table else self._step(state, byte)
-            path.append(state)
-        tokens, end, states, labels = [], len(path), self.states, self.automaton.labels
+        """The only accepted path: every beginning of a word has one encoding, so one last token."""
+        if len(self.arcs) > _ARC_LIMIT:
+            self.arcs.clear()
+        a, arcs, last = self.automaton, self.arcs, [None] * len(word)
+        next_node, token_at = a.next_node, a.token_at
+        for start in range(len(word)):
+            node, before = 0, last[start - 1] if start else None
+            for end in range(start, len(word)):
+                node = next_node.get(node << 8 | word[end])
+                if node is None:
+                    break
+                if last[end] is None and (token := token_at.get(node)) is not None:
+                    if before is not None:
+                        arc = before << 20 | token
+                        if arc not in arcs:
+                            arcs[arc] = a.has_arc(before, token)
+                        if not arcs[arc]:
+                            continue
+                    last[end] = token
+        tokens, end = [], len(word)
         while end:
-            token = states[path[end - 1]][-1][0]
-            tokens.append(token)
-            end -= len(labels[token])
+            tokens.append(last[end - 1])
+            end -= len(a.labels[tokens[-1]])
         return tokens[::-1]
 
     def text(self, text: str) -> bytes:
@@ -192,38 +175,32 @@ def load(folder: str | None = None, name: str = "byte_bpe_50k.json") -> MergeAut
     return MergeAutomaton.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def encode(texts: DataFrame, automaton: MergeAutomaton, key: str = "doc_id", text: str = "text") -> DataFrame:
+def decode(ids: bytes, automaton: MergeAutomaton) -> str:
+    """The labels of the tokens' arcs, one after the other; bytes that are no valid UTF-8
+    become replacement characters."""
+    return b"".join(map(automaton.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
+def encode(
+    texts: DataFrame, automaton: MergeAutomaton, key: str = "doc_id", text: str = "text", decoded: bool = False
+) -> DataFrame:
     """``key`` and ``ids``, the token ids of each whole text, as little-endian 32-bit integers.
 
-    A null text counts as empty and has no tokens; repeated rows are encoded each; other
-    columns are left out.  Strings of special tokens in a text become those tokens.
+    With ``decoded``, a column of that name holds the text that the ids give back.  A null text
+    counts as empty and has no tokens; repeated rows are encoded each; other columns are left
+    out.  Strings of special tokens in a text become those tokens.
     """
     shared = texts.sparkSession.sparkContext.broadcast(automaton)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value.encoder
         for batch in batches:
             for part in batches_of_bytes(batch, text):
-                ids = [encoder.text(t or "") for t in part.column(text).to_pylist()]
-                yield pa.record_batch([part.column(key), pa.array(ids, pa.binary())], names=[key, "ids"])
+                ids = [shared.value.encoder.text(t or "") for t in part.column(text).to_pylist()]
+                columns = {key: part.column(key), "ids": pa.array(ids, pa.binary())}
+                if decoded:
+                    columns["decoded"] = pa.array([decode(i, shared.value) for i in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     wanted = texts.select(F.col(key), F.col(text).cast("string").alias(text))
-    return wanted.mapInArrow(run, f"`{key}` {wanted.schema[key].dataType.simpleString()}, ids binary")
-
-
-def decode(encoded: DataFrame, automaton: MergeAutomaton, key: str = "doc_id") -> DataFrame:
-    """``key``, ``ids`` and ``decoded``: the labels of the tokens' arcs, one after the other.
-    Bytes that are no valid UTF-8 become replacement characters; null ids count as none."""
-    shared = encoded.sparkSession.sparkContext.broadcast(automaton.labels)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label = shared.value.__getitem__
-        for batch in batches:
-            texts = [
-                b"".join(map(label, np.frombuffer(ids or b"", dtype="<u4").tolist())).decode("utf-8", "replace")
-                for ids in batch.column("ids").to_pylist()
-            ]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
-
-    wanted = encoded.select(key, "ids")
-    return wanted.mapInArrow(run, f"`{key}` {wanted.schema[key].dataType.simpleString()}, ids binary, decoded string")
+    output = f"`{key}` {wanted.schema[key].dataType.simpleString()}, ids binary"
+    return wanted.mapInArrow(run, output + ", decoded string" * decoded)

@@ -57,9 +57,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text as byte-level BPE tokens and decode the tokens again."""
-    automaton = bpe.load()
-    encoded = bpe.encode(table(spark, folder, "documents"), automaton)
-    return bpe.decode(encoded, automaton).select(
+    encoded = bpe.encode(table(spark, folder, "documents"), bpe.load(), decoded=True)
+    return encoded.select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

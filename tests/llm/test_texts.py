@@ -27,8 +27,7 @@ def test_bpe_gives_the_ids_and_texts_of_the_tokenizers_library(spark):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pick = random.Random(1)
     rows = ODD_TEXTS + ["".join(pick.choice("aeinrst 'é\n.0") for _ in range(60)) for _ in range(500)]
-    automaton = bpe.load()
-    got = bpe.decode(bpe.encode(texts(spark, rows), automaton), automaton).collect()
+    got = bpe.encode(texts(spark, rows), bpe.load(), decoded=True).collect()
     assert len(got) == len(rows)
     for r in got:
         expected = plain.encode(rows[r.doc_id] or "", add_special_tokens=False).ids
@@ -46,7 +45,7 @@ def test_a_full_table_changes_no_result(monkeypatch):
     automaton = bpe.load()
     words = [f"unseen{i}words" for i in range(300)]
     expected = [bpe.Encoder(automaton).text(w) for w in words]
-    monkeypatch.setattr(bpe, "_TABLE_LIMIT", 20)
+    monkeypatch.setattr(bpe, "_ARC_LIMIT", 20)
     monkeypatch.setattr(bpe, "_WORD_LIMIT", 3)
     encoder = bpe.Encoder(automaton)
     assert [encoder.text(w) for w in words] == expected
