@@ -7,8 +7,9 @@ the full sets.
 
 Equal sets are merged first, so copies never meet each other.  In a group of near
 copies, the document with the most company in all its bands is the hub, most likely the
-original.  All others are compared with the hub; pairs of documents are compared
-only where that has not already joined them, and their signatures allow a link.
+original.  A group is compared where its sets are, in blocks of bounded size: all
+with the hub first, then only pairs that this has not joined and whose signatures allow
+a link.  Only links leave the task.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.components import components
@@ -27,8 +28,9 @@ from stridelake.sinks.staging import staged
 
 SHINGLE = 5
 BANDS, ROWS = 20, 4
-#: Documents of one band that a task compares with as many others at once.
-BLOCK = 1000
+#: Documents of one group that a task compares with as many others at once.
+BLOCK = 500
+FILTER_BITS = 1 << 26
 
 
 def shingle_sets(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -91,35 +93,30 @@ def band_members(classes: DataFrame) -> DataFrame:
     return members.join(company, "id")
 
 
-def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``a, b`` pairs whose full sets overlap by ``percent`` of their union."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                good.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+def key_filter(ids: DataFrame) -> np.ndarray:
+    """A bit for each hash of the ids: a filter of fixed size, which lets some others pass."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    words = ids.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(pmod(xxhash64(id), 64) as int)))").alias("bits"))
+    found, bits = words.toArrow(), np.zeros(FILTER_BITS // 64, np.int64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return bits
 
 
 def full_sets(documents: DataFrame, ids: DataFrame, key: str, text: str) -> DataFrame:
-    """``id, shingles`` of the named documents, the set as sorted 64-bit integers."""
+    """``id, shingles``, the set as sorted 64-bit integers, of the given documents and of those
+    that pass the filter with them.  Texts stay where they are read."""
+    shared = documents.sparkSession.sparkContext.broadcast(key_filter(ids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, sets in shingle_sets(batch, "text"):
+            slots = batch["slot"].to_numpy()
+            wanted = (shared.value[slots >> 6] >> (slots & 63)) & 1
+            for part, sets in shingle_sets(batch.filter(pa.array(wanted == 1)), "text"):
                 yield pa.record_batch([part["id"], pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "shingles"])
 
-    named = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    return named.join(ids, "id").mapInArrow(run, "id long, shingles binary")
+    named = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).where("id IS NOT NULL")
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("slot")
+    return named.select("id", "text", slot).mapInArrow(run, "id long, shingles binary")
 
 
 def least_agreement(percent: int) -> int:
@@ -132,44 +129,59 @@ def least_agreement(percent: int) -> int:
     return n
 
 
-def open_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: pairs of one band that hang on different hubs and whose signatures allow a link.
-
-    ``members`` has ``band, id, n, hub, bytes`` and the band's ``size``.  Large bands are dealt into
-    blocks, and each task sees one block or a pair of them.  A pair that shares several
-    bands is reported by the first one.
-    """
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def links_of(rows: pa.Table, percent: int, least: int) -> pa.RecordBatch:
+    """Links that join all linked documents of one block, or between two blocks, of a hub's group."""
+    ids, own = rows["id"].to_numpy(), rows["own"].to_numpy()
+    sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
+    sketches = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8).reshape(len(ids), -1)
+    n, joined = np.array(list(map(len, sets))), np.arange(len(ids))
+    hub = int(np.flatnonzero(ids == rows["hub"][0].as_py())[0])
+    block, other = rows["block"][0].as_py(), rows["other"][0].as_py()
+    found = []
+
+    def link(i: int, others: np.ndarray) -> None:
+        others = others[joined[others] != joined[i]]
+        others = others[100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i])]
+        for j in others[(sketches[others] == sketches[i]).sum(axis=1) >= least].tolist():
+            if joined[i] != joined[j] and similar(sets[i], sets[j], percent):
+                joined[joined == joined[j]] = joined[i]
+                found.append((ids[i], ids[j]))
+
+    link(hub, np.arange(len(ids)))
+    left, right = np.flatnonzero(own == block), np.flatnonzero(own == other)
+    for i in left.tolist():
+        link(i, right[right > i] if block == other else right)
+    a, b = zip(*found) if found else ((), ())
+    return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
+def group_links(members: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links within the groups of hubs (``hub, id, size, bytes, shingles``).
+
+    Large groups are dealt into blocks, and each task sees one block or a pair of them,
+    always with the hub."""
     least = least_agreement(percent)
 
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        ids, n, hub = (rows[c].to_numpy() for c in ("id", "n", "hub"))
-        block, other = rows["block"].to_numpy(), rows["other"].to_numpy()
-        own = rows["own"].to_numpy()
-        sketches = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        place = int(rows["place"][0].as_py())
-        left = np.flatnonzero(own == block)
-        right = left if block[0] == other[0] else np.flatnonzero(own == other)
-        found = []
-        for i in left:
-            near = right[(hub[right] != hub[i]) & (100 * np.minimum(n[right], n[i]) >= percent * np.maximum(n[right], n[i]))]
-            if block[0] == other[0]:
-                near = near[near > i]
-            equal = sketches[near] == sketches[i]
-            near, equal = near[(good := equal.sum(axis=1) >= least)], equal[good]
-            first = equal.reshape(len(near), BANDS, ROWS).all(axis=2).argmax(axis=1)
-            found += [(ids[i], j) for j in ids[near[first == place]]]
-        a, b = zip(*found) if found else ((), ())
-        return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, ["band", "block", "other"]):
-            yield pairs(group)
-
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    dealt = members.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.withColumns({"block": F.least("own", "with"), "other": F.greatest("own", "with")}).drop("with")
-    spread = dealt.repartition("band", "block", "other").sortWithinPartitions("band", "block", "other")
+        for group in groups(batches, ["hub", "block", "other"]):
+            yield links_of(group, percent, least)
+
+    last = F.ceil(F.col("size") / BLOCK).cast("int") - 1
+    own = F.pmod(F.xxhash64("id"), last + 1).cast("int")
+    pair = lambda a, b: F.struct(F.least(a, b).alias("block"), F.greatest(a, b).alias("other"))
+    with_all = F.transform(F.sequence(F.lit(0), last), lambda b: pair(b, own))
+    every = F.flatten(F.transform(F.sequence(F.lit(0), last), lambda a: F.transform(F.sequence(a, last), lambda b: pair(a, b))))
+    pairs = F.explode(F.when(F.col("id") == F.col("hub"), every).otherwise(with_all)).alias("pair")
+    dealt = members.select("hub", "id", "bytes", "shingles", own.alias("own"), pairs)
+    dealt = dealt.select("hub", "id", "bytes", "shingles", "own", "pair.block", "pair.other")
+    spread = dealt.repartition("hub", "block", "other").sortWithinPartitions("hub", "block", "other")
     return spread.mapInArrow(run, "a long, b long")
 
 
@@ -204,20 +216,11 @@ def near_duplicates(documents: DataFrame, percent: int = 85, key: str = "doc_id"
     members = staged(band_members(classes), "members")
 
     hubs = members.groupBy("band").agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("hub"))
-    stars = members.join(hubs, "band").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    shingles = staged(full_sets(documents, members.select("id").distinct(), key, text), "shingles")
-    near_hub = staged(compared(stars, shingles, percent), "near-hub")
-
-    company = members.select(F.col("id").alias("b"), "company").distinct()
-    best_hub = near_hub.join(company, "b").groupBy("a").agg(F.max_by("b", F.struct("company", -F.col("b"))).alias("hub"))
-    hung = members.join(best_hub.withColumnRenamed("a", "id"), "id", "left").withColumn("hub", F.coalesce("hub", "id"))
-    split = hung.groupBy("band").agg(F.min("hub").alias("_low"), F.max("hub").alias("_high")).where("_low < _high")
-    details = classes.select("id", "n", "bytes", "bands")
-    rest = hung.join(split.select("band"), "band").join(details, "id")
-    rest = rest.withColumn("place", F.array_position("bands", F.col("band")) - 1).drop("bands", "company")
-    others = staged(compared(open_pairs(rest, percent), shingles, percent), "others")
-
-    found = components(near_hub.unionByName(others))
+    grouped = staged(members.join(hubs, "band").select("hub", "id").distinct(), "groups")
+    sizes = grouped.groupBy("hub").agg(F.count("*").alias("size"))
+    full = full_sets(documents, grouped.select("id").distinct(), key, text)
+    details = grouped.join(sizes, "hub").join(classes.select("id", "bytes"), "id").join(full, "id")
+    found = components(group_links(details, percent))
     named = sets.join(found, sets["id"] == found["node"], "left").select(
         "set_a", "set_b", F.coalesce("component", "id").alias("component_id")
     )
