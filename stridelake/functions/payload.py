@@ -57,8 +57,10 @@ def payload_hash(payload: Column | str) -> Column:
 
 def epoch_millis_to_wall_clock(value: Column | str) -> Column:
     """Float epoch milliseconds, truncated to whole milliseconds, as a zone-less UTC
-    wall clock; independent of the session time zone."""
+    wall clock; independent of the session time zone.  Times outside the years 1 to 9999
+    are null."""
     millis = col_of(value).try_cast(T.LongType())
+    millis = F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), millis)
     return F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType()))
 
 

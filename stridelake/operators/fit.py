@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from stridelake.operators import fit_codec
 from stridelake.operators.dedup import keep_last
 from stridelake.schemas import FIT_RECORDS
+from stridelake.session import ship_package
 
 DECODED = T.StructType(
     [
@@ -106,6 +107,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def decode_objects(objects: DataFrame) -> DataFrame:
     """One row per decoded record, ``(path, record_pos)`` giving its order, plus one
     row with a ``reason`` for every object that contributes no records."""
+    ship_package(objects.sparkSession)
     return objects.select("path", "content").mapInArrow(_decode_batches, DECODED)
 
 

@@ -93,15 +93,16 @@ def _join_on_bucket(rows: DataFrame, per_bucket: DataFrame, keys: list[str]) ->
     return joined.drop(*[f"_r_{k}" for k in keys], "_r_bucket")
 
 
-def quantile_buckets(df: DataFrame, value: Column, buckets: int, relative_error: float = 0.001) -> Column:
+def quantile_buckets(df: DataFrame, value: Column, buckets: int, relative_error: float | None = None) -> Column:
     """A bucket number monotone in ``value`` that splits the rows of ``df`` into about
-    ``buckets`` equal parts (at most 256), so a busy day or month does not become one
+    ``buckets`` equal parts, so a busy day or month does not become one
     bucket.
 
     The bucket boundaries are approximate quantiles (one small job; only the boundary
     values reach the driver); the bucket of a row is the number of boundaries at or
     below its value, found by a balanced tree of comparisons."""
-    buckets = max(1, min(buckets, 256))
+    buckets = max(1, buckets)
+    relative_error = relative_error or min(0.001, 0.25 / buckets)
     probe = df.select(value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
     cuts = sorted(set(probe.approxQuantile("_v", [i / buckets for i in range(1, buckets)], relative_error)))
     return _count_at_or_below(value.cast("double"), cuts, 0)

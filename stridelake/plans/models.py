@@ -65,12 +65,14 @@ def calorie_model(activities: DataFrame, seed: int = 5) -> DataFrame:
         F.col("calories").alias("label"),
         (F.col("calories").isNotNull() & holdout_flag()).alias("held_out"),
     )
-    imputer = Imputer(inputCols=CALORIE_FEATURES, outputCols=[f"{c}_f" for c in CALORIE_FEATURES], strategy="median")
+    training = data.where(F.col("label").isNotNull() & ~F.col("held_out"))
+    recorded = training.agg(*[F.count(c).alias(c) for c in CALORIE_FEATURES]).first()
+    measures = [c for c in CALORIE_FEATURES if recorded[c]]  # a column without any value has no median
+    imputer = Imputer(inputCols=measures, outputCols=[f"{c}_f" for c in measures], strategy="median")
     indexer = StringIndexer(inputCol="type", outputCol="type_ix", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=["type_ix"], outputCols=["type_vec"], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_f" for c in CALORIE_FEATURES] + ["type_vec"], outputCol="features")
+    assembler = VectorAssembler(inputCols=[f"{c}_f" for c in measures] + ["type_vec"], outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=4, seed=seed)
-    training = data.where(F.col("label").isNotNull() & ~F.col("held_out"))
     model = Pipeline(stages=[imputer, indexer, encoder, assembler, gbt]).fit(training)
     return model.transform(data).select(
         "activity_id",

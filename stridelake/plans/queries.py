@@ -8,6 +8,8 @@ Jobs that must write (rebuilds) write below the session's checkpoint directory.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators.activities import activities_from_items
@@ -23,6 +25,7 @@ from stridelake.plans import rebuild
 from stridelake.plans import models
 from stridelake.plans import telemetry_analytics as ta
 from stridelake.plans.routes import similar_routes as route_pairs
+from stridelake.plans import ingest
 from stridelake.plans.ingest import Lakehouse, import_bronze, ingest_run
 from stridelake.plans.lakehouse import query as sql_query
 from stridelake.plans.lakehouse import row_counts_by_year as count_rows_by_year
@@ -32,17 +35,23 @@ from stridelake.session import scratch_path
 from stridelake.sinks.silver import read_table
 from stridelake.sources.tables import read_bronze, spread
 
+log = logging.getLogger(__name__)
+
+
+def _payloads(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spread(read_bronze(spark, root, name))
+
 
 def activities(spark: SparkSession, root: str) -> DataFrame:
     return activities_from_items(read_bronze(spark, root, "summary_items"))
 
 
 def fit_records(spark: SparkSession, root: str) -> DataFrame:
-    return fit_records_from_objects(spread(read_bronze(spark, root, "fit_files")))
+    return fit_records_from_objects(_payloads(spark, root, "fit_files"))
 
 
 def activity_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return activity_metrics_from_items(spread(read_bronze(spark, root, "detail_items")))
+    return activity_metrics_from_items(_payloads(spark, root, "detail_items"))
 
 
 # ---- rebuilds and SQL ---------------------------------------------------------------
@@ -56,13 +65,13 @@ def rebuild_activities(spark: SparkSession, root: str) -> DataFrame:
 
 def rebuild_fit_records(spark: SparkSession, root: str) -> DataFrame:
     silver = scratch_path(spark, "silver")
-    rebuild.rebuild_fit_records(spread(read_bronze(spark, root, "fit_files")), silver)
+    rebuild.rebuild_fit_records(_payloads(spark, root, "fit_files"), silver)
     return read_table(spark, rebuild.table_path(silver, "fit_records"), SILVER_SCHEMAS["fit_records"])
 
 
 def rebuild_activity_metrics(spark: SparkSession, root: str) -> DataFrame:
     silver = scratch_path(spark, "silver")
-    rebuild.rebuild_activity_metrics(spread(read_bronze(spark, root, "detail_items")), silver)
+    rebuild.rebuild_activity_metrics(_payloads(spark, root, "detail_items"), silver)
     return read_table(spark, rebuild.table_path(silver, "activity_metrics"), SILVER_SCHEMAS["activity_metrics"])
 
 
@@ -70,8 +79,8 @@ def rebuild_all_report(spark: SparkSession, root: str) -> DataFrame:
     return rebuild.rebuild_all(
         spark,
         read_bronze(spark, root, "summary_items"),
-        read_bronze(spark, root, "fit_files"),
-        read_bronze(spark, root, "detail_items"),
+        _payloads(spark, root, "fit_files"),
+        _payloads(spark, root, "detail_items"),
         scratch_path(spark, "silver"),
     )
 
@@ -255,15 +264,15 @@ def metric_coverage_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return fit_quarantine(read_bronze(spark, root, "fit_files"))
+    return fit_quarantine(_payloads(spark, root, "fit_files"))
 
 
 def unknown_metric_keys(spark: SparkSession, root: str) -> DataFrame:
-    return metric_unknown_keys(read_bronze(spark, root, "detail_items"))
+    return metric_unknown_keys(_payloads(spark, root, "detail_items"))
 
 
 def detail_payload_profile(spark: SparkSession, root: str) -> DataFrame:
-    return payload_profile(read_bronze(spark, root, "detail_items"))
+    return payload_profile(_payloads(spark, root, "detail_items"))
 
 
 # ---- listings, ingest and stored bronze ---------------------------------------------
@@ -330,9 +339,12 @@ def summary_schema_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_summaries(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_ops.merge_summaries(
-        read_bronze(spark, root, "listing_runs"), read_bronze(spark, root, "summary_items")
-    ).items
+    """Merge all listings into a store of the given day files; returns its items afterwards."""
+    lake = Lakehouse(spark, scratch_path(spark, "lakehouse"))
+    lake.summaries.replace_files(read_bronze(spark, root, "summary_items"))
+    counts = ingest.ingest_summaries(lake, read_bronze(spark, root, "listing_runs"))
+    log.info("%(valid_rows)d valid listing rows, %(changed_files)d changed day files", counts)
+    return lake.summaries.read()
 
 
 def changed_day_files(spark: SparkSession, root: str) -> DataFrame:
@@ -342,27 +354,30 @@ def changed_day_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_details(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_ops.merge_details(
-        read_bronze(spark, root, "listing_runs"),
-        read_bronze(spark, root, "detail_fetches"),
-        read_bronze(spark, root, "detail_items"),
-    ).merge.items
+    """Attach fetched details in a store of the given detail day files; returns its items afterwards."""
+    lake = Lakehouse(spark, scratch_path(spark, "lakehouse"))
+    lake.details.replace_files(read_bronze(spark, root, "detail_items"))
+    listings, fetches = read_bronze(spark, root, "listing_runs"), read_bronze(spark, root, "detail_fetches")
+    counts = ingest.ingest_details(lake, listings, fetches)
+    log.info("%d changed detail day files, %d activities without details", counts["changed_files"], counts["missing"].count())
+    return lake.details.read()
 
 
 def activities_missing_details(spark: SparkSession, root: str) -> DataFrame:
     return ingest_ops.merge_details(
         read_bronze(spark, root, "listing_runs"),
         read_bronze(spark, root, "detail_fetches"),
-        read_bronze(spark, root, "detail_items"),
+        _payloads(spark, root, "detail_items"),
     ).missing
 
 
 def ingest_fit_files(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_ops.merge_fit_objects(
-        read_bronze(spark, root, "listing_runs"),
-        read_bronze(spark, root, "fit_fetches"),
-        read_bronze(spark, root, "fit_files"),
-    ).objects
+    """Store downloads of activities that have none yet; returns all stored objects afterwards."""
+    lake = Lakehouse(spark, scratch_path(spark, "lakehouse"))
+    lake.fit.append(read_bronze(spark, root, "fit_files"))
+    counts = ingest.ingest_fit_files(lake, read_bronze(spark, root, "listing_runs"), read_bronze(spark, root, "fit_fetches"))
+    log.info("%(written)d new FIT objects", counts)
+    return lake.fit.read()
 
 
 def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
@@ -371,8 +386,8 @@ def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
     import_bronze(
         lake,
         read_bronze(spark, root, "summary_items"),
-        read_bronze(spark, root, "detail_items"),
-        read_bronze(spark, root, "fit_files"),
+        _payloads(spark, root, "detail_items"),
+        _payloads(spark, root, "fit_files"),
     )
     return ingest_run(
         lake,
@@ -384,7 +399,7 @@ def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
 
 def export_day_files(spark: SparkSession, root: str) -> DataFrame:
     """Stored summary and detail items as JSON day files, written below a scratch folder."""
-    items = read_bronze(spark, root, "summary_items").unionByName(read_bronze(spark, root, "detail_items"))
+    items = read_bronze(spark, root, "summary_items").unionByName(_payloads(spark, root, "detail_items"))
     contents = day_file_contents(items)
     write_day_files(contents, scratch_path(spark, "export"))
     return contents
@@ -411,8 +426,8 @@ def sql_over_tables(spark: SparkSession, root: str) -> DataFrame:
     rebuild.rebuild_all(
         spark,
         read_bronze(spark, root, "summary_items"),
-        read_bronze(spark, root, "fit_files"),
-        read_bronze(spark, root, "detail_items"),
+        _payloads(spark, root, "fit_files"),
+        _payloads(spark, root, "detail_items"),
         silver,
     )
     return sql_query(spark, silver, EXAMPLE_SQL)

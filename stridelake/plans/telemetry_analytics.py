@@ -163,11 +163,11 @@ def aerobic_decoupling(fit: DataFrame, min_records: int = 600) -> DataFrame:
     ).where(F.col("_n") >= min_records)
     first = F.col("t") < F.col("_mid")
     halves = framed.groupBy("activity_id").agg(
-        (F.avg(F.when(first, F.col("speed"))) / F.avg(F.when(first, F.col("heart_rate")))).alias("ef_first"),
-        (F.avg(F.when(~first, F.col("speed"))) / F.avg(F.when(~first, F.col("heart_rate")))).alias("ef_second"),
+        F.try_divide(F.avg(F.when(first, F.col("speed"))), F.avg(F.when(first, F.col("heart_rate")))).alias("ef_first"),
+        F.try_divide(F.avg(F.when(~first, F.col("speed"))), F.avg(F.when(~first, F.col("heart_rate")))).alias("ef_second"),
     )
     return halves.withColumn(
-        "decoupling_pct", (F.col("ef_first") - F.col("ef_second")) / F.col("ef_first") * 100.0
+        "decoupling_pct", F.try_divide(F.col("ef_first") - F.col("ef_second"), F.col("ef_first")) * 100.0
     )
 
 
@@ -242,8 +242,9 @@ def best_efforts(fit: DataFrame, targets: tuple[int, ...] = (1000, 5000, 10000))
     few activities whose distance does decrease are solved exactly per activity
     (``applyInPandas``; one activity's records are bounded by its recording length).
     """
+    # FIT stores whole centimetres, which compare exactly
     rows = fit.where(F.col("distance").isNotNull()).select(
-        "activity_id", "distance", _seconds(F.col("timestamp")).alias("sec")
+        "activity_id", F.round(F.col("distance") * 100).cast("long").alias("distance"), _seconds(F.col("timestamp")).alias("sec")
     )
     in_time = Window.partitionBy("activity_id").orderBy("sec")
     drops = rows.withColumn("_drop", F.coalesce(F.col("distance") < F.lag("distance").over(in_time), F.lit(False)))
@@ -256,7 +257,7 @@ def best_efforts(fit: DataFrame, targets: tuple[int, ...] = (1000, 5000, 10000))
     framed = monotone.select(
         "activity_id",
         "sec",
-        *[F.max("sec").over(by_dist.rangeBetween(Window.unboundedPreceding, -int(t))).alias(f"t{t}") for t in targets],
+        *[F.max("sec").over(by_dist.rangeBetween(Window.unboundedPreceding, -100 * int(t))).alias(f"t{t}") for t in targets],
     )
     best = framed.groupBy("activity_id").agg(
         *[F.min(F.when(F.col(f"t{t}") < F.col("sec"), F.col("sec") - F.col(f"t{t}"))).alias(f"b{t}") for t in targets]
@@ -292,7 +293,7 @@ def _best_efforts_exact(pdf, targets):
     stack_t: list[int] = []
     for sec, dist in zip(secs, dists):
         for t in targets:
-            k = bisect.bisect_right(stack_d, dist - t)
+            k = bisect.bisect_right(stack_d, dist - 100 * t)
             if k and stack_t[k - 1] < sec:
                 gap = sec - stack_t[k - 1]
                 if best[t] is None or gap < best[t]:
@@ -375,7 +376,10 @@ def fit_metrics_asof_join(fit: DataFrame, metrics: DataFrame, tolerance_s: int =
 
 def minute_downsample(metrics: DataFrame) -> DataFrame:
     timed = metrics.where(F.col("timestamp").isNotNull())
-    return timed.groupBy("activity_id", F.date_trunc("minute", "timestamp").alias("minute")).agg(
+    past_minute = (F.expr("extract(SECOND FROM timestamp)") * 1_000_000).cast("long")
+    # plain subtraction keeps the wall clock whatever the session's time zone
+    minute = F.timestamp_add("MICROSECOND", -past_minute, F.col("timestamp"))
+    return timed.groupBy("activity_id", minute.alias("minute")).agg(
         F.count(F.lit(1)).alias("samples"),
         F.avg("heart_rate").alias("avg_heart_rate"),
         F.avg("speed_mps").alias("avg_speed_mps"),
@@ -389,10 +393,13 @@ def metrics_long_format(metrics: DataFrame) -> DataFrame:
         "activity_id",
         "timestamp",
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("value")) for c in METRIC_VALUE_COLUMNS])
+            F.filter(
+                F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("value")) for c in METRIC_VALUE_COLUMNS]),
+                lambda x: x["value"].isNotNull(),
+            )
         ).alias("x"),
     )
-    return stacked.where(F.col("x.value").isNotNull()).select(
+    return stacked.select(
         "activity_id", "timestamp", F.col("x.metric").alias("metric"), F.col("x.value").alias("value")
     )
 

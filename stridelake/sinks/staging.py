@@ -34,10 +34,6 @@ class Stage:
 
 def staged(df: DataFrame, name: str = "stage") -> DataFrame:
     """``df`` written once as Parquet in the shared scratch area and read back, for results
-    that are still to be read when the caller returns.  The folder is removed when the
-    session's JVM ends."""
-    stage = Stage(df, name)
-    jvm = stage.spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(stage.path)
-    path.getFileSystem(stage.spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return stage.frame
+    that are still to be read when the caller returns.  The folder stays until the session's
+    JVM ends."""
+    return Stage(df, name).frame

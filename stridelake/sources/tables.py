@@ -21,13 +21,10 @@ def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the session has cores.
-
-    Parquet splits by row group, so a small file holding large payloads (JSON
-    details, FIT archives) can arrive as a single split and its parsing or decoding
-    would run in one task.  Only such under-split scans are redistributed; a large
-    input already has more splits than cores and is left as it is (no shuffle)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Deal the rows of a payload table evenly over at least as many tasks as there are cores.
+
+    Parquet splits by bytes but reads whole row groups, so a file of large payloads (JSON
+    details, FIT archives) can give one task everything and the others nothing.  The
+    parsing or decoding that follows costs far more than moving the payloads once."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    return df.repartition(tasks)

@@ -66,23 +66,23 @@ def zipped(members: dict[str, bytes]) -> bytes:
     return buffer.getvalue()
 
 
-def sample_records(start_epoch: int, seconds: int, hr0: int = 120, power: bool = True) -> list[dict]:
-    rows = []
+def sample_records(start_epoch: int, seconds: int, first_pulse: int = 97, power: bool = True) -> list[dict]:
+    """A made-up walk up a hill in steps of one second, in FIT units."""
+    semicircles = 2**31 / 180
+    track = []
     for s in range(seconds):
-        row = {
-            "timestamp": start_epoch - FIT_EPOCH + s,
-            "heart_rate": hr0 + s,
-            "cadence": 80,
-            "speed": 3500,
-            "distance": 350 * s,
-            "altitude": (100 + 500) * 5,
-            "position_lat": 523255203,
-            "position_long": -1073741824,
+        point = {
+            "timestamp": start_epoch + s - FIT_EPOCH,
+            "position_lat": round((46.55 + s * 1e-5) * semicircles),
+            "position_long": round(7.98 * semicircles),
+            "altitude": 5 * (1034 + s + 500),
+            "distance": 142 * s,
+            "speed": 1420,
+            "heart_rate": first_pulse + s % 90,
+            "cadence": 54 + s % 2,
         }
-        if power:
-            row["power"] = 200
-        rows.append(row)
-    return rows
+        track.append(point | ({"power": 265 - s % 7} if power else {}))
+    return track
 
 
 def encode_compressed(records: list[dict]) -> bytes:

@@ -33,12 +33,12 @@ def test_round_trip_values_and_scaling(spark):
     first = out[0]
     assert first["activity_id"] == 7001
     assert first["timestamp"] == dt.datetime(2026, 1, 5, 8, 0, 0)
-    assert (first["heart_rate"], first["cadence"], first["power"]) == (120, 80, 200)
-    assert first["speed"] == pytest.approx(3.5)
-    assert out[3]["distance"] == pytest.approx(10.5)
-    assert first["altitude"] == pytest.approx(100.0)
-    assert first["position_lat"] == pytest.approx(43.8587, abs=1e-4)
-    assert first["position_lon"] == pytest.approx(-90.0)
+    assert (first["heart_rate"], first["cadence"], first["power"]) == (97, 54, 265)
+    assert first["speed"] == pytest.approx(1.42)
+    assert out[3]["distance"] == pytest.approx(4.26)
+    assert first["altitude"] == pytest.approx(1034.0)
+    assert first["position_lat"] == pytest.approx(46.55, abs=1e-6)
+    assert first["position_lon"] == pytest.approx(7.98, abs=1e-6)
     assert (first["year"], first["month"]) == (2026, 1)
 
 
@@ -54,7 +54,7 @@ def test_absent_power_and_invalid_heart_rate_are_null(spark):
     data = zipped({"7002.fit": encode(records)})
     out = fit_records_from_objects(objects(spark, [(f"{ROOT}/7002.zip", data)])).orderBy("timestamp").collect()
     assert [r["power"] for r in out] == [None, None, None]
-    assert out[1]["heart_rate"] is None and out[0]["heart_rate"] == 120
+    assert out[1]["heart_rate"] is None and out[0]["heart_rate"] == 97
 
 
 def test_raw_fit_big_endian_and_upper_case_member(spark):
@@ -107,11 +107,11 @@ def test_last_path_wins_per_second(spark):
     early = f"s3a://bucket/home-a/bronze/fit/year=2026/month=01/day=05/7020.zip"
     late = f"s3a://bucket/home-a/bronze/fit/year=2026/month=01/day=06/7020.zip"
     rows = [
-        (late, zipped({"7020.fit": encode(sample_records(START, 3, hr0=180))})),
-        (early, zipped({"7020.fit": encode(sample_records(START, 3, hr0=120))})),
+        (late, zipped({"7020.fit": encode(sample_records(START, 3, first_pulse=151))})),
+        (early, zipped({"7020.fit": encode(sample_records(START, 3, first_pulse=88))})),
     ]
     out = fit_records_from_objects(objects(spark, rows)).orderBy("timestamp").collect()
-    assert [r["heart_rate"] for r in out] == [180, 181, 182]
+    assert [r["heart_rate"] for r in out] == [151, 152, 153]
 
 
 def test_decoded_rows_keep_file_order(spark):
@@ -123,8 +123,9 @@ def test_decoded_rows_keep_file_order(spark):
 def test_crc_matches_bitwise_definition():
     from tests.fit_writer import _crc
 
-    payload = bytes(range(256)) * 3
-    assert fit_codec.crc16(payload) == _crc(payload)
+    for size in (0, 1, 13, 511, 512, 513, 5000):
+        payload = bytes(i * i % 251 for i in range(size))
+        assert fit_codec.crc16(payload) == _crc(payload)
 
 
 def test_compressed_timestamps_roll_over(spark):
@@ -134,4 +135,4 @@ def test_compressed_timestamps_roll_over(spark):
     data = encode_compressed(records)
     out = fit_records_from_objects(objects(spark, [(f"{ROOT}/7040.zip", data)])).orderBy("timestamp").collect()
     assert [r["timestamp"] for r in out] == [dt.datetime(2026, 1, 5, 8, 0, 0) + dt.timedelta(seconds=s) for s in range(70)]
-    assert [r["heart_rate"] for r in out] == [120 + s for s in range(70)]
+    assert [r["heart_rate"] for r in out] == [97 + s for s in range(70)]
