@@ -24,12 +24,10 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _windows(hashes: Column, width: int) -> Column:
-    """A hash of every ``width`` consecutive words."""
-    starts = F.when(F.size(hashes) >= width, F.sequence(F.lit(1), F.size(hashes) - width + 1))
-    return F.coalesce(
-        F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, F.lit(width)))), F.array().cast("array<bigint>")
-    )
+def _paired(hashes: Column, step: int) -> Column:
+    """The hash of each entry with the one ``step`` places later."""
+    n = F.greatest(F.size(hashes) - step, F.lit(0))
+    return F.zip_with(F.slice(hashes, F.lit(1), n), F.slice(hashes, F.lit(step + 1), n), lambda x, y: F.xxhash64(x, y))
 
 
 def _settled(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -75,16 +73,18 @@ def measure(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     rows = _settled(documents.select(F.col(key), text.alias("_text")), "_words", word_hashes(F.col("_text")))
     words = F.col("_words")
     lines = F.filter(F.split("_text", "\n"), lambda line: F.regexp_like(line, F.lit(WORD)))
+    # runs of 2, 4 and 8 words, each from the ones before
+    rows = rows.withColumn("_pairs", _paired(words, 1)).withColumn("_fours", _paired(F.col("_pairs"), 2))
     rows = rows.select(
         key,
         F.size(words).cast("long").alias("n_words"),
         (F.length("_text") - F.regexp_count("_text", F.lit(r"[\x20\x09-\x0D]"))).cast("long").alias("word_chars"),
         F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         lines.alias("_lines"),
-        _windows(words, WINDOW).alias("_windows"),
+        _paired(F.col("_fours"), 4).alias("_windows"),
         F.concat(
             F.transform(words, lambda w: F.pmod(w, F.lit(SLOTS)).cast("int")),
-            F.transform(_windows(words, 2), lambda w: F.pmod(w, F.lit(SLOTS)).cast("int")),
+            F.transform("_pairs", lambda w: F.pmod(w, F.lit(SLOTS)).cast("int")),
         ).alias("slots"),
     )
     windows = F.col("_windows")
@@ -109,8 +109,8 @@ def fails_rules() -> Column:
 
 def looks_trusted() -> Column:
     """Texts that stand for the target when no curated set is named: long enough, without
-    junk characters, repeated lines or repeated runs."""
-    return (F.col("n_words") >= 50) & (F.col("n_symbols") + F.col("n_dup_lines") + F.col("n_repeat_words") == 0)
+    junk characters or repeated lines."""
+    return (F.col("n_words") >= 50) & (F.col("n_symbols") + F.col("n_dup_lines") == 0)
 
 
 def slot_weights(measured: DataFrame, trusted: Column) -> Column:
