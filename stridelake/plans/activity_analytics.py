@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.calendar import epoch_seconds, iso_week, iso_weekday, iso_year
+from stridelake.functions.payload import home_of
+from stridelake.operators.activities import typed_summaries
+from stridelake.operators.components import components
+from stridelake.operators.dedup import keep_last
 from stridelake.operators.ordering import previous_in_order, quantile_buckets, running_sum_in_order
 from stridelake.schemas import ACTIVITIES
 
@@ -364,8 +368,8 @@ def overlapping_recordings(activities: DataFrame, min_overlap_sec: float = 60.0)
     span is matched only against activities starting inside it.  Spans are cut into
     time buckets sized to the span (one hour for spans up to 16 hours, doubling
     beyond), so a span yields at most about 17 buckets however long it is; starts
-    are bucketed at each size in use and joined on ``(activity_type, size, bucket)``.
-    No pair is generated that does not overlap.
+    are bucketed at each size in use and joined on ``(activity_type, size, bucket)``; pairs
+    that share a bucket without overlapping are filtered out.
     """
     spans = activities.where(
         F.col("start_time_utc").isNotNull() & F.col("duration_sec").isNotNull() & F.col("activity_type").isNotNull()
@@ -412,3 +416,23 @@ def overlapping_recordings(activities: DataFrame, min_overlap_sec: float = 60.0)
         F.greatest("a_id", "b_id").alias("activity_id_b"),
         overlap.alias("overlap_sec"),
     )
+
+
+def workouts_without_duplicates(summary_items: DataFrame) -> DataFrame:
+    """One row per workout: recordings of one home and type that overlap for a minute or more,
+    directly or through others, count once.  The longest recording stands for the workout."""
+    latest = keep_last(typed_summaries(summary_items), ["activity_id"], ["file_path", "item_pos"])
+    recordings = latest.select(
+        home_of("file_path").alias("home"), "activity_id", "activity_type", "start_time_utc", "duration_sec", "distance_m"
+    )
+    alike = F.when(F.col("activity_type").isNotNull(), F.struct("home", "activity_type"))
+    pairs = overlapping_recordings(recordings.withColumn("activity_type", alike))
+    joined = components(pairs.select(F.col("activity_id_a").alias("a"), F.col("activity_id_b").alias("b")))
+    workouts = recordings.join(joined, F.col("activity_id") == F.col("node"), "left")
+    longest = F.struct(F.coalesce("duration_sec", F.lit(float("-inf"))), -F.col("activity_id"))
+    kept = F.struct("home", "activity_id", "activity_type", "start_time_utc", "duration_sec", "distance_m")
+    return (
+        workouts.groupBy(F.coalesce("component", "activity_id").alias("workout"))
+        .agg(F.max_by(kept, longest).alias("kept"), F.count("*").alias("recordings"))
+        .select("kept.*", "recordings")
+    )

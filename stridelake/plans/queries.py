@@ -24,6 +24,7 @@ from stridelake.plans import listing_analytics as la
 from stridelake.plans import rebuild
 from stridelake.plans import models
 from stridelake.plans import telemetry_analytics as ta
+from stridelake.plans.payload_fields import payload_field_inventory as field_inventory
 from stridelake.plans.routes import similar_routes as route_pairs
 from stridelake.plans import ingest
 from stridelake.plans.ingest import Lakehouse, import_bronze, ingest_run
@@ -31,7 +32,7 @@ from stridelake.plans.lakehouse import query as sql_query
 from stridelake.plans.lakehouse import row_counts_by_year as count_rows_by_year
 from stridelake.sinks.day_files import day_file_contents, write_day_files
 from stridelake.schemas import SILVER_SCHEMAS
-from stridelake.session import scratch_path
+from stridelake.session import scratch_path, ship_package
 from stridelake.sinks.silver import read_table
 from stridelake.sources.tables import read_bronze, spread
 
@@ -464,3 +465,14 @@ def row_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
             "fit_records": fit_records(spark, root),
         }
     )
+
+
+def workouts_without_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return aa.workouts_without_duplicates(read_bronze(spark, root, "summary_items"))
+
+
+def payload_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    ship_package(spark)
+    return field_inventory(
+        {"activities": read_bronze(spark, root, "summary_items"), "activity_details": _payloads(spark, root, "detail_items")}
+    )
