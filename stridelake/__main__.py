@@ -9,20 +9,24 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import os
 import sys
 
 from pyspark.sql import SparkSession
 
 from stridelake.plans import ingest, lakehouse, rebuild
 from stridelake.session import local_session
-from stridelake.sources.storage import data_root
+from stridelake.sources.storage import data_root, settings_from_environment
 from stridelake.sources.tables import read_bronze
 
 
-def session(master: str) -> SparkSession:
+def session(master: str, root: str) -> SparkSession:
+    """A session for a master; object-store roots take their endpoint from the environment."""
+    settings = settings_from_environment(os.environ) if root.startswith("s3a://") else {}
     if master.startswith("local"):
-        return local_session(cores=master[len("local[") : -1] or "*")
-    return SparkSession.builder.master(master).appName("stridelake").getOrCreate()
+        return local_session(cores=master[len("local[") : -1] or "*", **settings)
+    return SparkSession.builder.master(master).appName("stridelake").config(map=settings).getOrCreate()
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -33,14 +37,14 @@ def main(argv: list[str] | None = None) -> int:
     ingest_cmd = commands.add_parser("ingest", help="merge landed listings and fetches into bronze")
     ingest_cmd.add_argument("--landed", required=True, help="folder of listing_runs, detail_fetches, fit_fetches")
     ingest_cmd.add_argument("--since", help="first local start day, yyyy-MM-dd")
-    ingest_cmd.add_argument("--until", help="last local start day, yyyy-MM-dd")
+    ingest_cmd.add_argument("--until", default=dt.date.today().isoformat(), help="last local start day, yyyy-MM-dd; today if absent")
     commands.add_parser("process", help="rebuild the silver tables")
     query_cmd = commands.add_parser("query", help="run SQL over the silver tables")
     query_cmd.add_argument("sql")
     args = parser.parse_args(argv)
 
-    spark = session(args.master)
     root = data_root(args.root)
+    spark = session(args.master, root)
     lake = ingest.Lakehouse(spark, root)
     try:
         if args.command == "ingest":

@@ -8,6 +8,7 @@ Hadoop's file system layer.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 
 def data_root(path: str) -> str:
@@ -20,6 +21,14 @@ def data_root(path: str) -> str:
     return root.rstrip("/") or "/"
 
 
+def settings_from_environment(environment: Mapping[str, str]) -> dict[str, str]:
+    """``s3a_settings`` from the variables that S3 tools share: ``AWS_ENDPOINT_URL`` (a plain
+    ``http://`` endpoint turns TLS off and path-style access on) and ``AWS_REGION``."""
+    endpoint = environment.get("AWS_ENDPOINT_URL")
+    plain = bool(endpoint) and endpoint.startswith("http://")
+    return s3a_settings(endpoint, path_style=bool(endpoint), ssl=not plain, region=environment.get("AWS_REGION"))
+
+
 def s3a_settings(
     endpoint: str | None = None,
     path_style: bool = False,
