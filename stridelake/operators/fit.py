@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,50 +59,38 @@ _ARROW = pa.schema(
 _BATCH_ROWS = 65536
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns: list[list] = [[] for _ in _ARROW.names]
-
-    def flush() -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _ARROW.types)], schema=_ARROW)
-        for c in columns:
-            c.clear()
-        return batch
-
-    def emit(path, activity_id, pos, row, reason):
-        columns[0].append(path)
-        columns[1].append(activity_id)
-        columns[2].append(pos)
-        for i in range(9):
-            columns[3 + i].append(row[i] if row else None)
-        columns[12].append(reason)
+def _decode(path: str, content: bytes) -> pa.Table:
+    """The records of one object, or one row with the reason why there are none."""
+    activity_id, reason, rows = fit_codec.stem_id(path), None, None
+    if activity_id is None:
+        reason = "bad_stem"
+    else:
+        try:
+            rows = fit_codec.records(fit_codec.unwrap(content))
+            reason = None if len(rows) else "no_records"
+        except fit_codec.FitError as failure:
+            reason = failure.reason
+        except Exception:
+            reason = "bad_file"
+    if reason is not None:
+        return pa.Table.from_pylist([{"path": path, "activity_id": activity_id, "reason": reason}], _ARROW)
+    measured = [pa.array(c, mask=np.isnan(c)).cast(t) for c, t in zip(rows.T, _ARROW.types[3:12])]
+    same = [pa.repeat(pa.scalar(v, t), len(rows)) for v, t in zip((path, activity_id), _ARROW.types)]
+    position = pa.array(np.arange(len(rows), dtype=np.int32))
+    return pa.table([*same, position, *measured, pa.nulls(len(rows), pa.string())], _ARROW)
+
 
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            activity_id = fit_codec.stem_id(path)
-            if activity_id is None:
-                emit(path, None, None, None, "bad_stem")
-                continue
-            content = contents[i].as_py() or b""
-            try:
-                rows = fit_codec.records(fit_codec.unwrap(content))
-            except fit_codec.FitError as failure:
-                emit(path, activity_id, None, None, failure.reason)
-                continue
-            except Exception:
-                emit(path, activity_id, None, None, "bad_file")
-                continue
-            if not rows:
-                emit(path, activity_id, None, None, "no_records")
-            for pos, row in enumerate(rows):
-                emit(path, activity_id, pos, row, None)
-                if len(columns[0]) >= _BATCH_ROWS:
-                    yield flush()
-        if len(columns[0]) >= _BATCH_ROWS:
-            yield flush()
-    if columns[0]:
-        yield flush()
+        for path, content in zip(batch["path"], batch["content"]):
+            held.append(_decode(path.as_py(), content.as_py() or b""))
+            size += held[-1].num_rows
+            if size >= _BATCH_ROWS:
+                yield from pa.concat_tables(held).combine_chunks().to_batches(_BATCH_ROWS)
+                held, size = [], 0
+    if held:
+        yield from pa.concat_tables(held).combine_chunks().to_batches(_BATCH_ROWS)
 
 
 def decode_objects(objects: DataFrame) -> DataFrame:
