@@ -83,14 +83,21 @@ def training_time_profile(activities: DataFrame) -> DataFrame:
 
 def exact_median(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
     """Exact median of ``value`` per ``keys`` (mean of the two middle values for an even
-    count) by ranking: a spilling sort per group instead of an in-memory value buffer."""
-    ranked = df.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy(value))).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    )
-    middle = ranked.where(
-        (F.col("_r") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_r") == F.ceil((F.col("_n") + 1) / 2))
-    )
-    return middle.groupBy(*keys).agg(F.first("_n").alias("_count"), F.avg(value).alias(name))
+    count), with the count as ``_count``.
+
+    Values are counted by their whole part first; only those that share it with a middle
+    value are ranked, so no task sorts a whole group."""
+    whole = df.withColumn("_whole", F.floor(value))
+    in_order = Window.partitionBy(*keys).orderBy("_whole")
+    parts = whole.groupBy(*keys, "_whole").agg(F.count(F.lit(1)).alias("_n"))
+    parts = parts.withColumn("_up_to", F.sum("_n").over(in_order)).withColumn(
+        "_count", F.sum("_n").over(Window.partitionBy(*keys))
+    )
+    low, high = F.floor((F.col("_count") + 1) / 2), F.ceil((F.col("_count") + 1) / 2)
+    around = parts.where((F.col("_up_to") >= low) & (F.col("_up_to") - F.col("_n") < high))
+    rank = F.row_number().over(Window.partitionBy(*keys, "_whole").orderBy(value)) + F.col("_up_to") - F.col("_n")
+    middle = whole.join(around, [*keys, "_whole"]).withColumn("_r", rank).where(F.col("_r").between(low, high))
+    return middle.groupBy(*keys).agg(F.first("_count").alias("_count"), F.avg(value).alias(name))
 
 
 def running_efficiency_trend(activities: DataFrame) -> DataFrame:
