@@ -135,8 +135,10 @@ def largest_products(
     numbers = [r["block"] for r in blocks.select("block").orderBy(F.desc("top"), "block").collect()]
     longest = blocks.where(F.col("block") == numbers[0]).first()
     first = _unpack(longest["ids"], longest["matrix"], width)
-    _, _, axes = np.linalg.svd(first[1][:4096].astype(np.float64), full_matrices=True)
-    shared = spark.sparkContext.broadcast((first, np.ascontiguousarray(axes.T)))
+    sample = first[1][:4096].astype(np.float64)
+    # right singular vectors, by falling singular value
+    axes = np.linalg.eigh(sample.T @ sample)[1][:, ::-1]
+    shared = spark.sparkContext.broadcast((first, np.ascontiguousarray(axes)))
 
     def with_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (ids, matrix), rotation = shared.value
