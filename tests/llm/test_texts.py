@@ -98,6 +98,18 @@ def test_quality_figures_and_verdicts(spark):
     assert quality_rules.judge(texts(spark, []).limit(0)).collect() == []
 
 
+def test_junk_stands_out_in_a_corpus_of_many_words(spark):
+    pick = random.Random(5)
+    word = lambda: "".join(pick.choice("aeinrstlo") for _ in range(5))
+    good = [" ".join(word() for _ in range(100)) for _ in range(1500)]
+    # junk made up for the test
+    junk = [" ".join(pick.choice(["$", "#|"]) + str(pick.randint(0, 9)) if i % 6 == 0 else word() for i in range(100)) for _ in range(30)]
+    once_more = [f"{text}\nsame line\nsame line" for text in good[:5]]  # good texts that are not trusted
+    got = {r.doc_id: r.kept for r in quality_rules.judge(texts(spark, good[5:] + once_more + junk)).collect()}
+    assert np.mean([got[i] for i in range(1500)]) > 0.99 and all(got[i] for i in range(1495, 1500))
+    assert not any(got[i] for i in range(1500, 1530))
+
+
 def test_verdicts_can_be_filtered_without_repeating_the_work(spark):
     long = texts(spark, ["word other " * 20_000])
     assert quality_rules.judge(long).where("NOT kept").count() == 1
