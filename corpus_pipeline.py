@@ -26,8 +26,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out all but the first document of each group of near copies."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
+    """Leave out all but the first document of each group of near copies, which share 80% of their word runs."""
+    copies = near_duplicates.near_duplicates(docs, percent=80).where("NOT kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
 
 

@@ -27,7 +27,8 @@ from stridelake.operators.components import components
 from stridelake.sinks.staging import staged
 
 SHINGLE = 5
-BANDS, ROWS = 20, 4
+#: Coordinates in a band, and the chance that a pair just similar enough shares no band.
+ROWS, MISSED = 4, 5e-7
 #: Documents of one group that a task compares with as many others at once.
 BLOCK = 500
 FILTER_BITS = 1 << 26
@@ -43,17 +44,23 @@ def shingle_sets(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBa
         yield part, sets
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
+def bands_for(percent: int) -> int:
+    """The fewest bands that miss a pair sharing ``percent`` of its union as seldom as ``MISSED``."""
+    alike = (percent / 100) ** ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-alike)) if alike < 1 else 1
+
+
+def signatures(sets: list[np.ndarray], bands: int) -> np.ndarray:
     """One row per set (none may be empty): the least value of each shifted permutation."""
     scattered = mix(np.concatenate(sets) ^ np.uint64(0x5851F42D4C957F2D))
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    out = np.empty((len(sets), BANDS * ROWS), np.uint64)
-    for shift in range(BANDS * ROWS):
+    out = np.empty((len(sets), bands * ROWS), np.uint64)
+    for shift in range(bands * ROWS):
         out[:, shift] = np.minimum.reduceat(mix(scattered + np.uint64(shift)), starts)
     return out
 
 
-def sketch(documents: DataFrame, key: str, text: str) -> DataFrame:
+def sketch(documents: DataFrame, key: str, text: str, bands: int) -> DataFrame:
     """``id, n, set_a, set_b, bands, bytes``: set size, a 128-bit hash of the set, the hash of each
     band and a byte of each coordinate.  For a text without words all but ``n`` is null."""
 
@@ -63,11 +70,11 @@ def sketch(documents: DataFrame, key: str, text: str) -> DataFrame:
                 rows = [{"id": i, "n": len(s)} for i, s in zip(part.column(key).to_pylist(), sets)]
                 full = [i for i, s in enumerate(sets) if len(s)]
                 if full:
-                    found = signatures([sets[i] for i in full])
-                    bands = mix(found.reshape(-1, BANDS, ROWS) + np.arange(BANDS * ROWS, dtype=np.uint64).reshape(BANDS, ROWS))
-                    bands = bands.sum(axis=2).astype(np.int64)
+                    found = signatures([sets[i] for i in full], bands)
+                    hashed = mix(found.reshape(-1, bands, ROWS) + np.arange(bands * ROWS, dtype=np.uint64).reshape(bands, ROWS))
+                    hashed = hashed.sum(axis=2).astype(np.int64)
                     small = (mix(found) >> np.uint64(56)).astype(np.uint8)
-                    for i, band, byte in zip(full, bands, small):
+                    for i, band, byte in zip(full, hashed, small):
                         rows[i] |= {
                             "set_a": int(sets[i].sum().astype(np.int64)),
                             "set_b": int(mix(sets[i]).sum().astype(np.int64)),
@@ -119,9 +126,9 @@ def full_sets(documents: DataFrame, ids: DataFrame, key: str, text: str) -> Data
     return named.select("id", "text", slot).mapInArrow(run, "id long, shingles binary")
 
 
-def least_agreement(percent: int) -> int:
+def least_agreement(percent: int, bands: int) -> int:
     """The number of equal coordinates that linked sets fall short of once in a million times."""
-    n, p, below = BANDS * ROWS, percent / 100, 0.0
+    n, p, below = bands * ROWS, percent / 100, 0.0
     for k in range(n + 1):
         below += math.comb(n, k) * p**k * (1 - p) ** (n - k)
         if below > 1e-6:
@@ -167,7 +174,7 @@ def group_links(members: DataFrame, percent: int) -> DataFrame:
 
     Large groups are dealt into blocks, and each task sees one block or a pair of them,
     always with the hub."""
-    least = least_agreement(percent)
+    least = least_agreement(percent, bands_for(percent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["hub", "block", "other"]):
@@ -209,7 +216,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, key: str = "doc_id"
     the document with that key is kept.  A null text, or one without words, has no
     shingles and is linked with nothing.  Keys are integers; other columns are not read.
     """
-    sketches = staged(sketch(documents, key, text), "sketches")
+    sketches = staged(sketch(documents, key, text, bands_for(percent)), "sketches")
     sets = sketches.where("n > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("id"))
     sets = staged(sets, "sets")
     classes = sets.join(sketches.drop("set_a", "set_b"), "id").dropDuplicates(["id"])

@@ -5,7 +5,7 @@ import os
 import numpy as np
 
 import corpus_pipeline
-from stridelake.llm import bpe
+from stridelake.llm import bpe, near_duplicates
 
 
 def test_every_stage_works_on_what_the_one_before_kept(spark):
@@ -31,3 +31,15 @@ def test_no_documents_give_no_tokens(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
     assert docs.collect() == []
+
+
+def test_copies_that_share_four_fifths_are_left_out(spark):
+    words = [f"w{i}" for i in range(104)]
+    near = words[:50] + ["other", "words"] + words[52:80] + ["here"] + words[81:]  # 89 of 111 runs are shared
+    rows = [(1, " ".join(words)), (2, " ".join(near)), (3, "something else")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == [1, 3]
+
+
+def test_looser_limits_take_more_bands():
+    assert [near_duplicates.bands_for(p) for p in (100, 85, 80)] == [1, 20, 28]
