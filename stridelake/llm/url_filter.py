@@ -17,11 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.words import mix
+from stridelake.llm.words import batches_of_bytes, mix
 
 ORDER = 5
-#: Contexts and n-grams of each order are counted in this many slots.
-SLOTS = 1 << 17
 SMOOTHING = 4.0
 _HELD_OUT = 5
 
@@ -49,56 +47,64 @@ def matching_rule(rules: dict[str, bool], host: Column, path: Column) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
-def _slots(url: str) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of the contexts and of the n-grams at every character, one row per order."""
+def _hashes(url: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the contexts and of the n-grams at every character, one row per order."""
     data = np.frombuffer(bytes(ORDER) + url.lower().encode(), np.uint8).astype(np.uint64)
     n = len(data) - ORDER
     context, contexts, grams = np.zeros(n, np.uint64), [], []
     for order in range(ORDER + 1):
         if order:
             context = mix(context + data[ORDER - order : ORDER - order + n] + np.uint64(order << 8))
-        contexts.append(context % np.uint64(SLOTS) + np.uint64(order * SLOTS))
-        grams.append(mix(context + data[ORDER:] + np.uint64(1 << 20)) % np.uint64(SLOTS) + np.uint64(order * SLOTS))
-    return np.array(contexts, np.int64), np.array(grams, np.int64)
+        contexts.append(context)
+        grams.append(mix(context + data[ORDER:] + np.uint64(1 << 20)))
+    return np.array(contexts).view(np.int64), np.array(grams).view(np.int64)
 
 
-def count(labelled: DataFrame) -> np.ndarray:
-    """Counts of contexts and n-grams under rejected and accepted addresses, over all rows of
-    ``url, accepted``.  Tasks add up their rows first; the sum has a fixed size."""
-    size = (ORDER + 1) * SLOTS
+class Counts:
+    """How often each context and n-gram occurs in rejected and in accepted addresses."""
+
+    def __init__(self, hashes: np.ndarray, rejected: np.ndarray, accepted: np.ndarray):
+        order = np.argsort(hashes)
+        self.hashes = np.append(hashes[order], np.iinfo(np.int64).max)
+        self.counts = np.zeros((2, len(self.hashes)), np.float32)
+        self.counts[0, :-1], self.counts[1, :-1] = rejected[order], accepted[order]
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self.hashes, hashes)
+        return self.counts[:, places] * (self.hashes[places] == hashes)
+
+
+def count(labelled: DataFrame) -> Counts:
+    """Counts over all rows of ``url, accepted``.  They have an entry for each different context and
+    n-gram, so their size follows the variety of the addresses."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2 * size), np.int64)
-        for batch in batches:
-            for url, accepted in zip(batch["url"].to_pylist(), batch["accepted"].to_pylist()):
-                contexts, grams = _slots(url)
-                np.add.at(counts[int(accepted)], contexts.ravel(), 1)
-                np.add.at(counts[int(accepted)], grams.ravel() + size, 1)
-        used = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([pa.array(used), *map(pa.array, counts[:, used])], names=["slot", "rejected", "accepted"])
-
-    partial = labelled.select("url", "accepted").mapInArrow(run, "slot long, rejected long, accepted long")
-    total = partial.groupBy("slot").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted"))
-    found, counts = total.toArrow(), np.zeros((2, 2 * size), np.float32)
-    slots = found["slot"].to_numpy()
-    counts[0, slots], counts[1, slots] = found["rejected"].to_numpy(), found["accepted"].to_numpy()
-    return counts
-
-
-def ratio(url: str | None, counts: np.ndarray) -> float:
+        for part in (part for batch in batches for part in batches_of_bytes(batch, "url", 1 << 19)):
+            accepted = np.array(part["accepted"].to_pylist(), bool)
+            found = [np.concatenate(_hashes(url), axis=None) for url in part["url"].to_pylist()]
+            if found:
+                hashes, places = np.unique(np.concatenate(found), return_inverse=True)
+                sides = np.repeat(accepted, list(map(len, found)))
+                counts = [np.bincount(places[sides == side], minlength=len(hashes)) for side in (False, True)]
+                yield pa.record_batch([pa.array(hashes), *map(pa.array, counts)], names=["hash", "rejected", "accepted"])
+
+    partial = labelled.select("url", "accepted").mapInArrow(run, "hash long, rejected long, accepted long")
+    total = partial.groupBy("hash").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")).toArrow()
+    return Counts(*(total[name].to_numpy() for name in ("hash", "rejected", "accepted")))
+
+
+def ratio(url: str | None, counts: Counts) -> float:
     """Mean log-likelihood ratio of accepted to rejected per character; 0 for no characters."""
     if not url:
         return 0.0
-    contexts, grams = _slots(url)
-    size = counts.shape[1] // 2
-    chances = np.full((2, contexts.shape[1]), 1 / 256)
+    contexts, grams = map(counts.of, _hashes(url))
+    chances = np.full((2, contexts.shape[2]), 1 / 256)
     for order in range(ORDER + 1):
-        seen, after = counts[:, contexts[order]], np.minimum(counts[:, grams[order] + size], counts[:, contexts[order]])
-        chances = (after + SMOOTHING * chances) / (seen + SMOOTHING)
+        chances = (grams[:, order] + SMOOTHING * chances) / (contexts[:, order] + SMOOTHING)
     return float(np.log(chances[1] / chances[0]).mean())
 
 
-def score(rows: DataFrame, counts: np.ndarray) -> DataFrame:
+def score(rows: DataFrame, counts: Counts) -> DataFrame:
     """Add ``score`` to rows with a column ``url``."""
     shared = rows.sparkSession.sparkContext.broadcast(counts)
 

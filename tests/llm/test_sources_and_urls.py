@@ -1,6 +1,8 @@
 """Source mixing and URL filtering against plain-Python rules, on small made-up rows."""
 
-from collections import defaultdict
+import math
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -92,6 +94,32 @@ def test_urls_follow_the_longest_rule_and_models_decide_the_rest(spark):
     assert all(got[i].verdict == "block" for i in range(320, 340))
 
 
+def plain_ratio(url, counts):
+    padded, logs = "\0" * 5 + url, []
+    for i in range(5, len(padded)):
+        chances = [1 / 256, 1 / 256]
+        for order in range(6):
+            context = padded[i - order : i]
+            chances = [(c[context + padded[i]] + 4 * p) / (c[context, "any"] + 4) for c, p in zip(counts, chances)]
+        logs.append(math.log(chances[1] / chances[0]))
+    return sum(logs) / len(logs)
+
+
+def test_url_counts_stay_apart_however_many_there_are(spark):
+    pick = random.Random(9)
+    urls = [("".join(pick.choices("abcdefghijklmnop/.-", k=60)), pick.random() < 0.5) for _ in range(5000)]
+    counts = [Counter(), Counter()]
+    for url, accepted in urls:
+        padded = "\0" * 5 + url
+        for i in range(5, len(padded)):
+            for order in range(6):
+                counts[accepted][padded[i - order : i + 1]] += 1
+                counts[accepted][padded[i - order : i], "any"] += 1
+    got = url_filter.count(spark.createDataFrame(urls, "url string, accepted boolean"))
+    for url, _ in urls[:50]:
+        assert url_filter.ratio(url, got) == pytest.approx(plain_ratio(url, counts), rel=1e-4, abs=1e-5)
+
+
 def test_urls_without_any_labelled_address(spark):
     pages = spark.createDataFrame([(1, "http://a.net/"), (2, None)], "page_id long, url string")
     assert {r.verdict for r in url_filter.judge(pages, RULES).collect()} == {"allow"}
