@@ -91,22 +91,32 @@ class _Evidence(dict):
         return self.model.languages[best], float(chances[best] / chances.sum())
 
 
-def fit(
-    documents: DataFrame, text: str = "text", lang: str = "lang", most: int = 10_000, vocabulary: int = 100_000
-) -> LanguageModel:
-    """Learn from about ``most`` texts of a known language, chosen by a hash of the text, and
-    keep the ``vocabulary`` most frequent pairs of language and word."""
+def even_shares(sizes: dict[str, int], most: int) -> dict[str, float]:
+    """The share of each language's texts to take for ``most`` in all: as many of each language, or
+    all that it has."""
+    shares, left = {}, float(most)
+    for i, (lang, n) in enumerate(sorted(sizes.items(), key=lambda item: (item[1], item[0]))):
+        taken = min(n, left / (len(sizes) - i))
+        shares[lang], left = taken / n, left - taken
+    return shares
+
+
+def fit(documents: DataFrame, text: str = "text", lang: str = "lang", most: int = 10_000) -> LanguageModel:
+    """Learn all words of about ``most`` texts of a known language, chosen by a hash of the text.
+    Rare languages are learned from all their texts, the others from as many each."""
     labelled = documents.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    share = min(1.0, most / max(labelled.count(), 1))
-    sample = labelled.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000))
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))
+    labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    shares = even_shares({r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}, most)
+    if not shares:
+        return LanguageModel([])
+    share = F.element_at(F.create_map(*[F.lit(x) for item in shares.items() for x in item]), F.col("lang"))
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 50)) < share * (1 << 50))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     counts = (
-        sample.select(F.col(lang).alias("lang"), F.explode_outer(words).alias("word"))
+        sample.select("lang", F.explode_outer(words).alias("word"))
         .where("word IS NOT NULL")
         .groupBy("lang", "word")
         .agg(F.count("*").alias("n"))
-        .orderBy(F.desc("n"), "lang", "word")
-        .limit(vocabulary)
     )
     return LanguageModel([(r["lang"], r["word"], r["n"]) for r in counts.toArrow().to_pylist()])
 

@@ -68,6 +68,22 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify(texts(spark, ["lor"]), nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_beside_a_large_one(spark):
+    pick = random.Random(10)
+    word = lambda letters: "".join(pick.choice(letters) for _ in range(6))
+    large = [("xa", " ".join(word("abcdefgh") for _ in range(100))) for _ in range(1200)]  # made-up languages
+    rare = " ".join(word("stuvwxyz") for _ in range(100))
+    model = language_id.fit(spark.createDataFrame([*large, ("yb", rare)], "lang string, text string"), most=1100)
+    told = language_id.identify(texts(spark, [rare, large[0][1], word("stuvwxyz")]), model).collect()
+    assert {r.doc_id: r.lang_pred for r in told} == {0: "yb", 1: "xa", 2: "yb"}
+    assert set(rare.split()) <= set(model.words)
+
+
+def test_texts_are_shared_out_evenly_among_languages():
+    assert language_id.even_shares({"a": 1000, "b": 10, "c": 500}, 410) == {"b": 1.0, "c": 0.4, "a": 0.2}
+    assert language_id.even_shares({"a": 3, "b": 1}, 10) == {"a": 1.0, "b": 1.0}
+
+
 def plain_figures(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
