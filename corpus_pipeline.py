@@ -25,19 +25,28 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality_grades.grade(docs, model, carry=COLUMNS).where("top_chance >= 0.5").select(COLUMNS)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number each in ``_row``, written once so that it stays the same; ``doc_id`` may
+    be null or repeated."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out all but the first document of each group of near copies, which share 80% of their word runs."""
-    copies = near_duplicates.near_duplicates(docs, percent=80).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    rows = numbered(docs)
+    groups = near_duplicates.near_duplicates(rows, percent=80, key="_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind."""
-    found = personal_data.personal_data(docs).where("size(spans) > 0")
-    spans = found.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
+    rows = numbered(docs)
+    spans = personal_data.personal_data(rows, key="_row").where("size(spans) > 0").withColumnRenamed("spans", "_spans")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(personal_data.masked(F.col("text"), F.col("_spans")))
-    return joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+    joined = rows.join(spans, "_row", "left").withColumn("text", text)
+    return joined.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -43,3 +43,13 @@ def test_copies_that_share_four_fifths_are_left_out(spark):
 
 def test_looser_limits_take_more_bands():
     assert [near_duplicates.bands_for(p) for p in (100, 85, 80)] == [1, 20, 28]
+
+
+def test_rows_without_an_id_or_repeated_are_handled_one_by_one(spark):
+    # made-up addresses
+    rows = [(None, "write to a@b.co"), (None, "or to c@d.co"), (7, "mail e@f.co now"), (7, "mail e@f.co now"), (3, "mail e@f.co now"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    texts = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+    masked = [(None, "write to [email]"), (None, "or to [email]"), *[(i, "mail [email] now") for i in (7, 7, 3)], (None, None)]
+    assert texts(corpus_pipeline.mask_personal_data(spark, docs, "")) == sorted(masked, key=str)
+    assert texts(corpus_pipeline.keep_one_of_each(spark, docs, "")) == sorted([rows[0], rows[1], rows[4], rows[5]], key=str)
