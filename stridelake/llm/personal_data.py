@@ -2,12 +2,13 @@
 
 Addresses and numbers with a firm format are the seeds.  The word before a number
 and its count of digits make a lexical pattern.  Patterns and the numbers found
-in them form a graph: a pattern is as good as the numbers it finds, a number as good as
-the patterns that find it, seeds being certain.  After a few rounds, good patterns mark
-further numbers that no format matches, such as a telephone number without its plus sign.
+in them form a graph: a pattern is good if most of its numbers are proven, and a number is
+proven if it is a seed or a good pattern finds it.  Words that mostly stand elsewhere, such as
+"the", make no pattern.  After a few rounds, good patterns mark further numbers that
+no format matches, such as a telephone number without its plus sign.
 
-All of it is DataFrame work.  Texts are read once; what follows works on one short row
-for each match.
+All of it is DataFrame work.  Texts are read for their matches and to count their words; what
+follows works on one short row for each match.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ FORMATS = {
 _NUMBER = r"[0-9]++(?:[\x20().-]{1,2}[0-9]++)*+"
 _KINDS = [*FORMATS, "number"]
 ROUNDS = 3
+#: A word makes patterns if seeds follow it in this share of the places where it stands.
+CLOSE = 0.01
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
@@ -88,11 +91,19 @@ def is_valid(kind: Column, value: Column) -> Column:
     )
 
 
-def marked_numbers(matches: DataFrame, confidence: float, support: int) -> DataFrame:
+def word_counts(documents: DataFrame, text: str) -> DataFrame:
+    """``word, n`` over all texts, in lower case."""
+    words = F.regexp_extract_all(F.lower(F.col(text).cast("string")), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return documents.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+
+
+def marked_numbers(matches: DataFrame, words: DataFrame, confidence: float, support: int) -> DataFrame:
     """``row, kind, start, end`` of numbers that no format matches but good patterns find.
 
-    ``matches`` has a column ``valid``.  A pattern needs ``support`` different seeds and a score of
-    ``confidence``: the mean score of its numbers, counting one more that scores 0.
+    ``matches`` has a column ``valid``; ``words`` are the counts of all words.  A pattern needs
+    ``support`` different seeds, and ``confidence`` is the least share of proven numbers among all
+    that it finds, counting one more that is not.  A number is never proven by a pattern that
+    needs it to become good.
     """
     word = F.lower(F.regexp_extract("before", r"([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 1))
     told = matches.where("kind > 0 AND (valid OR kind = 4)").select(
@@ -106,25 +117,26 @@ def marked_numbers(matches: DataFrame, confidence: float, support: int) -> DataF
     )
     loose = loose.where("covered IS NULL OR NOT covered").drop("covered").withColumn("size", F.length("digits"))
 
-    known = told.where("valid").select("kind", "word", "digits", F.lit(1.0).alias("score"), F.lit(1).alias("seed"))
+    near = told.where("valid").groupBy("word").agg(F.count("*").alias("near"))
+    close = near.join(words, "word").where(F.col("near") >= CLOSE * F.col("n")).select("word")
+    known = told.where("valid").join(staged(close, "close-words"), "word", "left_semi")
+    known = known.select("kind", "word", "digits", F.lit(1).alias("proven"), F.lit(1).alias("seed"))
     pairs = known.select("kind", "word", F.length("digits").alias("size")).distinct()
     unseen = loose.select("word", "digits", "size").distinct().join(pairs, ["word", "size"])
-    links = known.distinct().select("kind", "word", F.length("digits").alias("size"), "digits", "score", "seed")
+    links = known.distinct().select("kind", "word", F.length("digits").alias("size"), "digits", "proven", "seed")
     links = staged(
-        links.unionByName(unseen.select("kind", "word", "size", "digits", F.lit(0.0).alias("score"), F.lit(0).alias("seed"))),
+        links.unionByName(unseen.select("kind", "word", "size", "digits", F.lit(0).alias("proven"), F.lit(0).alias("seed"))),
         "pattern-graph",
     )
     pattern = ["kind", "word", "size"]
     for _ in range(ROUNDS):
         patterns = links.groupBy(*pattern).agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("worth"), F.sum("seed").alias("seeds")
-        )
-        numbers = links.join(patterns, pattern).groupBy("kind", "digits").agg(F.avg("worth").alias("mean"))
-        links = links.join(numbers, ["kind", "digits"]).withColumn(
-            "score", F.when(F.col("seed") == 1, F.lit(1.0)).otherwise(F.col("mean"))
+            (F.sum("proven") / (F.count("*") + 1)).alias("worth"), F.sum("seed").alias("seeds")
         )
-        links = staged(links.select(*pattern, "digits", "score", "seed"), "pattern-graph")
-    good = patterns.where((F.col("worth") >= confidence) & (F.col("seeds") >= support))
+        good = patterns.where((F.col("worth") >= confidence) & (F.col("seeds") >= support))
+        numbers = links.join(good, pattern).select("kind", "digits", F.lit(1).alias("found")).distinct()
+        links = links.join(numbers, ["kind", "digits"], "left").withColumn("proven", F.greatest("proven", F.coalesce("found", F.lit(0))))
+        links = staged(links.select(*pattern, "digits", "proven", "seed"), "pattern-graph")
     kinds = good.groupBy("word", "size").agg(F.max_by("kind", F.struct("worth", -F.col("kind"))).alias("kind"))
     return loose.join(kinds, ["word", "size"]).select("row", "kind", "start", "end")
 
@@ -141,7 +153,7 @@ def personal_data(
     matches = find_matches(documents, key, text)
     matches = staged(matches.withColumn("valid", F.coalesce(is_valid(F.col("kind"), F.col("value")), F.lit(False))), "found")
     base = matches.where("valid").select("row", "kind", "start", "end", F.lit(True).alias("base"))
-    marked = marked_numbers(matches, confidence, support).withColumn("base", F.lit(False))
+    marked = marked_numbers(matches, word_counts(documents, text), confidence, support).withColumn("base", F.lit(False))
     spans = base.unionByName(marked).withColumn("span", F.struct("start", "kind", "end", "base"))
     every = matches.select("row", key, F.lit(None).cast(spans.schema["span"].dataType).alias("span"))
     keyed = every.unionByName(spans.select("row", F.lit(None).cast(matches.schema[key].dataType).alias(key), "span"))
