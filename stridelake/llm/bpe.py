@@ -8,10 +8,12 @@ arc from each state that has an arc ``u`` to the state after ``v``.  All arcs of
 token lead to the same state, so a state is named by the token before it, and an arc
 is looked up by undoing gadgets from the newest to the oldest (``has_arc``).
 
-Every beginning of a word has exactly one accepted encoding.  So a word is read from left
-to right, and at each place the one token is taken that has an arc from the state reached
-where it begins.  Arcs are worked out when a text first needs them and kept in a table;
-a full table is emptied, which costs time and never changes a result.
+Every beginning of a word has exactly one accepted encoding.  So a word is read byte by
+byte through a transition table over the tokens' strings, whose states know the longest
+token that ends there.  Then it is settled from its end: of the tokens that end at a place,
+longest first, the one is taken that has an arc from the state reached where it begins.  Arcs and
+encoded words are worked out when a text first needs them and kept in tables of bounded size,
+which never changes a result.
 """
 
 from __future__ import annotations
@@ -32,11 +34,11 @@ from stridelake.llm.words import batches_of_bytes
 
 #: How byte-level tokenizers split a text into words before merging.
 WORD = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r"'(?:s|t|re|ve|m|ll|d)| ?(?:\p{L}+|\p{N}+|[^\p{White_Space}\p{L}\p{N}]+)"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-_ARC_LIMIT = 500_000
-_WORD_LIMIT = 200_000
+_TABLE_LIMIT = 600_000
+_WORD_LIMIT = 150_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -62,9 +64,7 @@ class MergeAutomaton:
         for number, (u, v) in enumerate(merges):
             self._add_gadget(number, vocabulary[u], vocabulary[v], vocabulary[u + v])
         self.next_node: dict[int, int] = {}
-        self.token_at: dict[int, int] = {}
-        for token in self.born:
-            self._spell(token)
+        self._link({self._spell(token): token for token in self.born})
 
     @classmethod
     def from_file(cls, path: str) -> MergeAutomaton:
@@ -82,11 +82,33 @@ class MergeAutomaton:
         self.cut[u, v] = number
         self.born[merged], self.left[merged], self.right[merged] = number, u, v
 
-    def _spell(self, token: int) -> None:
+    def _spell(self, token: int) -> int:
         node = 0
         for byte in self.labels[token]:
             node = self.next_node.setdefault(node << 8 | byte, len(self.next_node) + 1)
-        self.token_at[node] = token
+        return node
+
+    def _link(self, token_at: dict[int, int]) -> None:
+        """For every node, the one to go on from where it has no next byte (``fallback``, the longest
+        proper suffix) and the longest token its string ends with; for every token, the next shorter."""
+        nodes = len(self.next_node) + 1
+        self.fallback, self.longest, depth = [0] * nodes, [-1] * nodes, [0] * nodes
+        self.shorter: dict[int, int] = {}
+        for key, node in self.next_node.items():
+            depth[node] = depth[key >> 8] + 1
+        for key, node in sorted(self.next_node.items(), key=lambda item: depth[item[1]]):
+            if key >> 8:
+                self.fallback[node] = self.step(self.fallback[key >> 8], key & 0xFF)
+            self.longest[node] = self.longest[self.fallback[node]]
+            if node in token_at:
+                self.shorter[token_at[node]] = self.longest[node]
+                self.longest[node] = token_at[node]
+
+    def step(self, node: int, byte: int) -> int:
+        """The node after one more byte."""
+        while (after := self.next_node.get(node << 8 | byte)) is None and node:
+            node = self.fallback[node]
+        return after or 0
 
     @cached_property
     def encoder(self) -> Encoder:
@@ -111,42 +133,50 @@ class Encoder:
 
     def __init__(self, automaton: MergeAutomaton):
         self.automaton = automaton
+        self.lengths = {token: len(label) for token, label in automaton.labels.items()}
         self.words = _Words(self)
         self.split = regex.compile(WORD).findall
         marks = "|".join(regex.escape(s) for s in sorted(automaton.special, key=len, reverse=True))
         self.special = regex.compile(f"({marks})") if marks else None
         self.arcs: dict[int, bool] = {}
+        self.moves = dict(automaton.next_node)
 
     def word(self, word: bytes) -> list[int]:
         """The only accepted path: every beginning of a word has one encoding, so one last token."""
-        if len(self.arcs) > _ARC_LIMIT:
-            self.arcs.clear()
-        a, arcs, last = self.automaton, self.arcs, [None] * len(word)
-        next_node, token_at = a.next_node, a.token_at
-        for start in range(len(word)):
-            node, before = 0, last[start - 1] if start else None
-            for end in range(start, len(word)):
-                node = next_node.get(node << 8 | word[end])
-                if node is None:
-                    break
-                if last[end] is None and (token := token_at.get(node)) is not None:
-                    if before is not None:
-                        arc = before << 20 | token
-                        if arc not in arcs:
-                            arcs[arc] = a.has_arc(before, token)
-                        if not arcs[arc]:
-                            continue
-                    last[end] = token
-        tokens, end = [], len(word)
-        while end:
-            tokens.append(last[end - 1])
-            end -= len(a.labels[tokens[-1]])
+        a, arcs, moves, lengths = self.automaton, self.arcs, self.moves, self.lengths
+        if len(arcs) + len(moves) > _TABLE_LIMIT:
+            arcs.clear()
+            moves = self.moves = dict(a.next_node)
+        node, last = 0, []
+        for byte in word:
+            move = node << 8 | byte
+            node = moves.get(move)
+            if node is None:
+                node = moves[move] = a.step(move >> 8, byte)
+            last.append(a.longest[node])
+        settled, open_ = [False] * len(word), [len(word) - 1]
+        while open_:
+            end = open_[-1]
+            start = end - lengths[last[end]]
+            if start >= 0 and not settled[start]:
+                open_.append(start)
+                continue
+            arc = last[start] << 20 | last[end]
+            if start < 0 or (arcs[arc] if arc in arcs else arcs.setdefault(arc, a.has_arc(last[start], last[end]))):
+                settled[end] = True
+                open_.pop()
+            else:
+                last[end] = a.shorter[last[end]]
+        tokens, end = [], len(word) - 1
+        while end >= 0:
+            tokens.append(last[end])
+            end -= lengths[tokens[-1]]
         return tokens[::-1]
 
     def text(self, text: str) -> bytes:
         """Token ids as little-endian 32-bit integers."""
         if len(self.words) > _WORD_LIMIT:
-            self.words.clear()
+            self.words = _Words(self, self.words)
         if self.special is None or not self.special.search(text):
             return b"".join(map(self.words.__getitem__, self.split(text)))
         parts = self.special.split(text)
@@ -157,15 +187,20 @@ class Encoder:
 
 
 class _Words(dict):
-    """Encoded words, filled in as they are met."""
+    """Encoded words, filled in as they are met, from those met before if possible: a full table is
+    followed by a new one, and words that go on occurring move there."""
 
-    def __init__(self, encoder: Encoder):
+    def __init__(self, encoder: Encoder, before: _Words | None = None):
         super().__init__()
-        self.encoder = encoder
+        self.encoder, self.before = encoder, {} if before is None else before
+        if before is not None:
+            before.before = {}
 
     def __missing__(self, word: str) -> bytes:
-        tokens = self.encoder.word(word.encode())
-        ids = struct.pack(f"<{len(tokens)}I", *tokens)
+        ids = self.before.get(word)
+        if ids is None:
+            tokens = self.encoder.word(word.encode())
+            ids = struct.pack(f"<{len(tokens)}I", *tokens)
         if len(word) < 100:
             self[word] = ids
         return ids

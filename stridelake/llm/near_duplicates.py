@@ -15,7 +15,7 @@ a link.  Only links leave the task.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,9 +60,11 @@ def signatures(sets: list[np.ndarray], bands: int) -> np.ndarray:
     return out
 
 
-def sketch(documents: DataFrame, key: str, text: str, bands: int) -> DataFrame:
+def sketch(
+    documents: DataFrame, key: str, text: str, bands: int, sign: Callable[[list[np.ndarray], int], np.ndarray] = signatures
+) -> DataFrame:
     """``id, n, set_a, set_b, bands, bytes``: set size, a 128-bit hash of the set, the hash of each
-    band and a byte of each coordinate.  For a text without words all but ``n`` is null."""
+    band and a byte of each coordinate that ``sign`` gives.  For a text without words all but ``n`` is null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,7 +72,7 @@ def sketch(documents: DataFrame, key: str, text: str, bands: int) -> DataFrame:
                 rows = [{"id": i, "n": len(s)} for i, s in zip(part.column(key).to_pylist(), sets)]
                 full = [i for i, s in enumerate(sets) if len(s)]
                 if full:
-                    found = signatures([sets[i] for i in full], bands)
+                    found = sign([sets[i] for i in full], bands)
                     hashed = mix(found.reshape(-1, bands, ROWS) + np.arange(bands * ROWS, dtype=np.uint64).reshape(bands, ROWS))
                     hashed = hashed.sum(axis=2).astype(np.int64)
                     small = (mix(found) >> np.uint64(56)).astype(np.uint8)
@@ -216,17 +218,22 @@ def near_duplicates(documents: DataFrame, percent: int = 85, key: str = "doc_id"
     the document with that key is kept.  A null text, or one without words, has no
     shingles and is linked with nothing.  Keys are integers; other columns are not read.
     """
-    sketches = staged(sketch(documents, key, text, bands_for(percent)), "sketches")
+    return grouped(sketch(documents, key, text, bands_for(percent)), documents, percent, key, text)
+
+
+def grouped(sketches: DataFrame, documents: DataFrame, percent: int, key: str, text: str) -> DataFrame:
+    """The documents by the links between them, from their sketches; see ``near_duplicates``."""
+    sketches = staged(sketches, "sketches")
     sets = sketches.where("n > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("id"))
     sets = staged(sets, "sets")
     classes = sets.join(sketches.drop("set_a", "set_b"), "id").dropDuplicates(["id"])
     members = staged(band_members(classes), "members")
 
     hubs = members.groupBy("band").agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("hub"))
-    grouped = staged(members.join(hubs, "band").select("hub", "id").distinct(), "groups")
-    sizes = grouped.groupBy("hub").agg(F.count("*").alias("size"))
-    full = full_sets(documents, grouped.select("id").distinct(), key, text)
-    details = grouped.join(sizes, "hub").join(classes.select("id", "bytes"), "id").join(full, "id")
+    around = staged(members.join(hubs, "band").select("hub", "id").distinct(), "groups")
+    sizes = around.groupBy("hub").agg(F.count("*").alias("size"))
+    full = full_sets(documents, around.select("id").distinct(), key, text)
+    details = around.join(sizes, "hub").join(classes.select("id", "bytes"), "id").join(full, "id")
     found = components(group_links(details, percent))
     named = sets.join(found, sets["id"] == found["node"], "left").select(
         "set_a", "set_b", F.coalesce("component", "id").alias("component_id")

@@ -6,6 +6,8 @@ Token ids and texts are reported as digests, so that runs can be compared.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,10 @@ from stridelake.llm import (
     repeated_passages,
     source_mix,
     url_filter,
+    vector_codes,
     vector_search,
 )
+from stridelake.sinks.staging import staged
 
 #: Hosts and path prefixes that are accepted or rejected whatever their addresses look like.
 URL_RULES = {
@@ -118,3 +122,15 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_grades.fit_on_sample(documents, ratings(table(spark, folder, "labels")))
     graded = quality_grades.grade(documents, model)
     return graded.withColumn("kept", F.col("top_chance") >= 0.5)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress every vector to 16 bytes, and sum up what is lost for each label."""
+    vectors = table(spark, folder, "embeddings")
+    codebooks = vector_codes.fit(vectors)
+    codes = staged(vector_codes.encode(vectors, codebooks, carry=["label"]), "codes")
+    lost = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(lost, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -45,7 +45,7 @@ def test_a_full_table_changes_no_result(monkeypatch):
     automaton = bpe.load()
     words = [f"unseen{i}words" for i in range(300)]
     expected = [bpe.Encoder(automaton).text(w) for w in words]
-    monkeypatch.setattr(bpe, "_ARC_LIMIT", 20)
+    monkeypatch.setattr(bpe, "_TABLE_LIMIT", len(automaton.next_node) + 20)
     monkeypatch.setattr(bpe, "_WORD_LIMIT", 3)
     encoder = bpe.Encoder(automaton)
     assert [encoder.text(w) for w in words] == expected
