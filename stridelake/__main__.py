@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from stridelake.plans import ingest, lakehouse, rebuild
+from stridelake.plans import ingest, lakehouse, nightly, rebuild
 from stridelake.session import local_session
 from stridelake.sources.storage import data_root, settings_from_environment
 from stridelake.sources.tables import read_bronze
@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     ingest_cmd.add_argument("--since", help="first local start day, yyyy-MM-dd")
     ingest_cmd.add_argument("--until", default=dt.date.today().isoformat(), help="last local start day, yyyy-MM-dd; today if absent")
     commands.add_parser("process", help="rebuild the silver tables")
+    commands.add_parser("update", help="bring the silver tables up to date with what was ingested since")
     query_cmd = commands.add_parser("query", help="run SQL over the silver tables")
     query_cmd.add_argument("sql")
     args = parser.parse_args(argv)
@@ -59,9 +60,9 @@ def main(argv: list[str] | None = None) -> int:
             )
             report.show(truncate=False)
         elif args.command == "process":
-            rebuild.rebuild_all(
-                spark, lake.summaries.read(), lake.fit.read(), lake.details.read(), f"{root}/silver"
-            ).show(truncate=False)
+            rebuild.rebuild_from_stores(lake, f"{root}/silver").show(truncate=False)
+        elif args.command == "update":
+            nightly.update_silver(lake, f"{root}/silver").show(truncate=False)
         else:
             lakehouse.query(spark, f"{root}/silver", args.sql).show(truncate=False)
     except Exception as error:

@@ -79,6 +79,20 @@ def running_sum_in_order(
     )
 
 
+def least_before_in_order(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the least ``value`` among the rows before each row in ``order`` with the same ``keys``, null for
+    the first.  Computed per bucket and with the least values of earlier buckets, as above."""
+    keys = list(keys)
+    data = df.withColumn("_bucket", bucket)
+    before = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    partial = data.withColumn("_least", F.min(value).over(before))
+    lowest = data.groupBy(*keys, "_bucket").agg(F.min(value).alias("_low"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    lowest = lowest.select(*keys, "_bucket", F.min("_low").over(earlier).alias("_earlier"))
+    joined = _join_on_bucket(partial, lowest, keys)
+    return joined.withColumn(name, F.least("_least", "_earlier")).drop("_bucket", "_least", "_earlier")
+
+
 def _join_on_bucket(rows: DataFrame, per_bucket: DataFrame, keys: list[str]) -> DataFrame:
     """Left join of per-bucket values onto rows by ``keys + _bucket``, with the right
     side's key columns renamed and an explicit condition (a USING join on a bucket
@@ -101,7 +115,8 @@ def quantile_buckets(df: DataFrame, value: Column, buckets: int, relative_error:
     The bucket boundaries are approximate quantiles (one small job; only the boundary
     values reach the driver); the bucket of a row is the number of boundaries at or
     below its value, found by a balanced tree of comparisons."""
-    buckets = max(1, buckets)
+    if buckets <= 1:
+        return F.lit(0)
     relative_error = relative_error or min(0.001, 0.25 / buckets)
     probe = df.select(value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
     cuts = sorted(set(probe.approxQuantile("_v", [i / buckets for i in range(1, buckets)], relative_error)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stridelake.plans.rebuild import TABLE_ORDER, table_path
 from stridelake.schemas import SILVER_SCHEMAS
-from stridelake.sinks.silver import current_slot, has_data_files, read_table
+from stridelake.sinks.silver import current_version, read_table
 
 
 def register_views(spark: SparkSession, silver_root: str) -> list[str]:
@@ -20,7 +20,7 @@ def register_views(spark: SparkSession, silver_root: str) -> list[str]:
     registered = []
     for table in TABLE_ORDER:
         path = table_path(silver_root, table)
-        if has_data_files(spark, f"{path}/{current_slot(spark, path)}"):
+        if current_version(spark, path).months:
             read_table(spark, path, SILVER_SCHEMAS[table]).createOrReplaceTempView(table)
             registered.append(table)
         else:

@@ -13,7 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators.activities import activities_from_items
-from stridelake.operators.fit import fit_quarantine, fit_records_from_objects
+from stridelake.operators.fit import decode_objects, fit_quarantine, fit_records_from_objects, quarantine_from_decoded
+from stridelake.operators import laps
 from stridelake.operators.metrics import activity_metrics_from_items
 from stridelake.operators.metrics import detail_payload_profile as payload_profile
 from stridelake.operators.metrics import unknown_metric_keys as metric_unknown_keys
@@ -21,7 +22,9 @@ from stridelake.operators import ingest as ingest_ops
 from stridelake.operators.listings import listing_rejects as rejected_listings
 from stridelake.plans import activity_analytics as aa
 from stridelake.plans import listing_analytics as la
+from stridelake.plans import nightly
 from stridelake.plans import rebuild
+from stridelake.plans import records
 from stridelake.plans import models
 from stridelake.plans import telemetry_analytics as ta
 from stridelake.plans.payload_fields import payload_field_inventory as field_inventory
@@ -34,6 +37,7 @@ from stridelake.sinks.day_files import day_file_contents, write_day_files
 from stridelake.schemas import SILVER_SCHEMAS
 from stridelake.session import scratch_path, ship_package
 from stridelake.sinks.silver import read_table
+from stridelake.sinks.staging import staged
 from stridelake.sources.tables import read_bronze, spread
 
 log = logging.getLogger(__name__)
@@ -268,6 +272,31 @@ def fit_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return fit_quarantine(_payloads(spark, root, "fit_files"))
 
 
+def _lap_messages(spark: SparkSession, root: str, *kinds: str) -> DataFrame:
+    """The messages of all objects with laps, decoded once; skipped objects are logged and listed in a folder."""
+    decoded = staged(decode_objects(_payloads(spark, root, "fit_lap_files"), kinds), "messages")
+    report = scratch_path(spark, "skipped-objects")
+    quarantine_from_decoded(decoded).write.parquet(report)
+    log.info("skipped FIT objects are listed in %s", report)
+    return decoded
+
+
+def activity_laps(spark: SparkSession, root: str) -> DataFrame:
+    return laps.laps_from_decoded(_lap_messages(spark, root, "lap"))
+
+
+def lap_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    return laps.lap_telemetry(_lap_messages(spark, root, "lap", "record"))
+
+
+def multisport_legs(spark: SparkSession, root: str) -> DataFrame:
+    return laps.multisport_legs(_lap_messages(spark, root, "session", "record"))
+
+
+def record_progression(spark: SparkSession, root: str) -> DataFrame:
+    return records.record_progression(fit_records(spark, root), activities(spark, root), read_bronze(spark, root, "fit_files"))
+
+
 def unknown_metric_keys(spark: SparkSession, root: str) -> DataFrame:
     return metric_unknown_keys(_payloads(spark, root, "detail_items"))
 
@@ -360,7 +389,7 @@ def ingest_details(spark: SparkSession, root: str) -> DataFrame:
     lake.details.replace_files(read_bronze(spark, root, "detail_items"))
     listings, fetches = read_bronze(spark, root, "listing_runs"), read_bronze(spark, root, "detail_fetches")
     counts = ingest.ingest_details(lake, listings, fetches)
-    log.info("%d changed detail day files, %d activities without details", counts["changed_files"], counts["missing"].count())
+    log.info("%d changed detail day files; activities without details in %s", counts["changed_files"], lake.missing_details)
     return lake.details.read()
 
 
@@ -398,6 +427,17 @@ def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def nightly_update(spark: SparkSession, root: str) -> DataFrame:
+    """Tables built from the stored bronze, then brought up to date with every listing and fetch; what they
+    hold of each activity."""
+    lake, silver = Lakehouse(spark, scratch_path(spark, "lakehouse")), scratch_path(spark, "silver")
+    import_bronze(lake, read_bronze(spark, root, "summary_items"), _payloads(spark, root, "detail_items"), _payloads(spark, root, "fit_files"))
+    rebuild.rebuild_from_stores(lake, silver)
+    landed = [read_bronze(spark, root, t) for t in ("listing_runs", "detail_fetches", "fit_fetches")]
+    nightly.nightly_update(lake, silver, *landed)
+    return nightly.activity_overview({t: read_table(spark, rebuild.table_path(silver, t), s) for t, s in SILVER_SCHEMAS.items()})
+
+
 def export_day_files(spark: SparkSession, root: str) -> DataFrame:
     """Stored summary and detail items as JSON day files, written below a scratch folder."""
     items = read_bronze(spark, root, "summary_items").unionByName(_payloads(spark, root, "detail_items"))

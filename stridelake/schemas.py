@@ -91,6 +91,19 @@ FIT_RECORDS = _fields(
     ]
 )
 
+# Stored rows also name the object that they come from, so that updates know which of two wins.
+STORED_FIT_RECORDS = T.StructType([*FIT_RECORDS.fields, T.StructField("path", T.StringType())])
+
+# What is kept of each kind of FIT message, in the column order of the decoder; laps and sessions
+# without their own timestamp.
+_LONG, _INT, _DOUBLE = T.LongType(), T.IntegerType(), T.DoubleType()
+_TOTALS = [("start_seconds", _LONG), ("elapsed_sec", _DOUBLE), ("timer_sec", _DOUBLE), ("distance_m", _DOUBLE)]
+FIT_MESSAGES: dict[str, T.StructType] = {
+    "record": _fields([("epoch_seconds", _LONG), *((f.name, f.dataType) for f in FIT_RECORDS.fields[2:10])]),
+    "lap": _fields([*_TOTALS, ("avg_heart_rate", _INT), ("max_heart_rate", _INT), ("avg_power", _INT)]),
+    "session": _fields([*_TOTALS, ("sport", _INT), ("laps", _INT)]),
+}
+
 ACTIVITY_METRICS = _fields(
     [("activity_id", T.LongType()), ("timestamp", T.TimestampNTZType())]
     + [(column, T.DoubleType()) for column in METRIC_VALUE_COLUMNS]

@@ -11,6 +11,7 @@ BRONZE_TABLES = [
     "detail_fetches",
     "fit_files",
     "fit_fetches",
+    "fit_lap_files",
     "activity_types",
 ]
 
@@ -21,10 +22,10 @@ def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of a payload table evenly over at least as many tasks as there are cores.
+    """Deal the rows of a small payload table over all cores.
 
-    Parquet splits by bytes but reads whole row groups, so a file of large payloads (JSON
-    details, FIT archives) can give one task everything and the others nothing.  The
-    parsing or decoding that follows costs far more than moving the payloads once."""
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
-    return df.repartition(tasks)
+    Parquet splits by bytes but reads whole row groups, so a small file of large payloads (JSON
+    details, FIT archives) can give one task everything and the others nothing.  A table that is
+    read in more tasks than there are cores stays as it is: moving it would cost more than it saves."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df

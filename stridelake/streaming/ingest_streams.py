@@ -1,7 +1,7 @@
 """Continuous ingest with Structured Streaming.
 
-Landed listing runs and FIT downloads arrive as Parquet files in landing folders.
-A file-source stream picks them up (one file per micro-batch, in arrival order)
+Landed listing runs, detail payloads and FIT downloads arrive as Parquet files in landing
+folders.  A file-source stream picks them up (one file per micro-batch, in arrival order)
 and ``foreachBatch`` applies the same idempotent merge as the batch ingest, so the
 stored result does not depend on how the arrivals are cut into batches.  Progress
 lives in the stream's checkpoint: a restarted stream resumes after the last
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from stridelake.plans.ingest import Lakehouse, ingest_fit_files, ingest_summaries
+from stridelake.plans.ingest import Lakehouse, ingest_fit_files, ingest_summaries, merge_fetches
 
 LISTING_RUNS = T.StructType(
     [
@@ -25,6 +25,14 @@ LISTING_RUNS = T.StructType(
         T.StructField("payload", T.StringType()),
     ]
 )
+DETAIL_FETCHES = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("activity_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
 FIT_FETCHES = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -74,3 +82,29 @@ def stream_fit_ingest(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def stream_detail_ingest(
+    spark: SparkSession,
+    landing: str,
+    listings: DataFrame,
+    lake: Lakehouse,
+    checkpoint: str,
+    files_per_batch: int = 1,
+) -> StreamingQuery:
+    """File every landed detail payload under the days that ``listings`` names for its activity.
+
+    The lake's ledger of filed versions carries over from batch to batch: an older payload that arrives late
+    replaces nothing, and added items stand in the order of their first listing.  Payloads without an
+    id are quarantined."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_fetches(lake, listings, batch)
+
+    source = spark.readStream.schema(DETAIL_FETCHES).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return (
+        source.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )

@@ -1,4 +1,4 @@
-"""A minimal FIT activity writer for tests: a file_id message and record messages.
+"""A minimal FIT activity writer for tests: a file_id message and record messages, or any others.
 
 Test input only: it encodes the documented FIT layout independently of the reader
 (struct packing per message, CRC computed bit by bit).
@@ -109,3 +109,17 @@ def encode_compressed(records: list[dict]) -> bytes:
     header = bytearray(struct.pack("<BBHI4s", 12, 0x10, 2132, len(body), b".FIT"))
     data = bytes(header) + bytes(body)
     return data + struct.pack("<H", _crc(data))
+
+
+def encode_messages(messages: list[tuple[int, dict[int, tuple[str, int]]]], big_endian: bool = False) -> bytes:
+    """Messages given as a global number and ``{field number: (struct format, raw value)}``.  Every message defines
+    local number 0 anew."""
+    bases = {"B": 0x02, "H": 0x84, "i": 0x85, "I": 0x86, "f": 0x88}
+    endian, body = ">" if big_endian else "<", bytearray()
+    for number, fields in messages:
+        body += bytes([0x40, 0, big_endian]) + struct.pack(endian + "H", number) + bytes([len(fields)])
+        for field, (form, _) in fields.items():
+            body += bytes([field, struct.calcsize(form), bases[form]])
+        body += b"\x00" + b"".join(struct.pack(endian + form, value) for form, value in fields.values())
+    data = struct.pack("<BBHI4s", 12, 0x10, 2132, len(body), b".FIT") + bytes(body)
+    return data + struct.pack("<H", _crc(data))

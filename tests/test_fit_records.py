@@ -7,9 +7,9 @@ import pytest
 from stridelake.operators import fit_codec
 from stridelake.operators.fit import decode_objects, fit_quarantine, fit_records_from_objects
 from stridelake.schemas import FIT_RECORDS
-from tests.fit_writer import encode, sample_records, zipped
+from tests.fit_writer import encode, encode_messages, sample_records, zipped
 
-START = int(dt.datetime(2026, 1, 5, 8, 0, 0, tzinfo=dt.timezone.utc).timestamp())
+START = int(dt.datetime(2024, 9, 17, 6, 43, 10, tzinfo=dt.timezone.utc).timestamp())
 ROOT = "s3a://bucket/home-a/bronze/fit/year=2026/month=01/day=05"
 
 
@@ -32,14 +32,14 @@ def test_round_trip_values_and_scaling(spark):
     assert len(out) == 10
     first = out[0]
     assert first["activity_id"] == 7001
-    assert first["timestamp"] == dt.datetime(2026, 1, 5, 8, 0, 0)
+    assert first["timestamp"] == dt.datetime(2024, 9, 17, 6, 43, 10)
     assert (first["heart_rate"], first["cadence"], first["power"]) == (97, 54, 265)
     assert first["speed"] == pytest.approx(1.42)
     assert out[3]["distance"] == pytest.approx(4.26)
     assert first["altitude"] == pytest.approx(1034.0)
     assert first["position_lat"] == pytest.approx(46.55, abs=1e-6)
     assert first["position_lon"] == pytest.approx(7.98, abs=1e-6)
-    assert (first["year"], first["month"]) == (2026, 1)
+    assert (first["year"], first["month"]) == (2024, 9)
 
 
 def test_schema_is_declared(spark):
@@ -103,6 +103,16 @@ def test_bad_objects_are_isolated_with_reasons(spark):
     assert {r["activity_id"] for r in out.select("activity_id").distinct().collect()} == {7010}
 
 
+@pytest.mark.parametrize("power", [250.5, 3e9])
+def test_a_value_that_does_not_fit_marks_only_its_own_file(spark, power):
+    # made-up device that writes power as a floating-point number
+    odd = encode_messages([(20, {253: ("I", 1000), 7: ("f", power)})])
+    whole = encode_messages([(20, {253: ("I", 1000), 7: ("f", 250.0)})])
+    rows = [(f"{ROOT}/7101.zip", odd), (f"{ROOT}/7102.zip", whole)]
+    assert [tuple(r) for r in fit_quarantine(objects(spark, rows)).collect()] == [(f"{ROOT}/7101.zip", "bad_file")]
+    assert [(r.activity_id, r.power) for r in fit_records_from_objects(objects(spark, rows)).collect()] == [(7102, 250)]
+
+
 def test_last_path_wins_per_second(spark):
     early = f"s3a://bucket/home-a/bronze/fit/year=2026/month=01/day=05/7020.zip"
     late = f"s3a://bucket/home-a/bronze/fit/year=2026/month=01/day=06/7020.zip"
@@ -116,8 +126,8 @@ def test_last_path_wins_per_second(spark):
 
 def test_decoded_rows_keep_file_order(spark):
     data = encode(sample_records(START, 6))
-    decoded = decode_objects(objects(spark, [(f"{ROOT}/7030.zip", data)])).orderBy("record_pos").collect()
-    assert [r["record_pos"] for r in decoded] == list(range(6))
+    decoded = decode_objects(objects(spark, [(f"{ROOT}/7030.zip", data)])).orderBy("pos").collect()
+    assert [r["pos"] for r in decoded] == list(range(6))
 
 
 def test_crc_matches_bitwise_definition():
@@ -134,5 +144,5 @@ def test_compressed_timestamps_roll_over(spark):
     records = sample_records(START, 70)  # 70 seconds: the 5-bit offset wraps twice
     data = encode_compressed(records)
     out = fit_records_from_objects(objects(spark, [(f"{ROOT}/7040.zip", data)])).orderBy("timestamp").collect()
-    assert [r["timestamp"] for r in out] == [dt.datetime(2026, 1, 5, 8, 0, 0) + dt.timedelta(seconds=s) for s in range(70)]
+    assert [r["timestamp"] for r in out] == [dt.datetime(2024, 9, 17, 6, 43, 10) + dt.timedelta(seconds=s) for s in range(70)]
     assert [r["heart_rate"] for r in out] == [97 + s for s in range(70)]

@@ -128,7 +128,7 @@ def test_best_efforts_with_decreasing_distance(spark):
     rows += [(2, s, 4.0 * s) for s in range(600)]
     fit = spark.createDataFrame(rows, "activity_id long, s int, distance double").select(
         "activity_id",
-        F.timestamp_add("SECOND", F.col("s"), F.lit("2026-01-05 08:00:00").cast("timestamp_ntz")).alias("timestamp"),
+        F.timestamp_add("SECOND", F.col("s"), F.lit("2024-09-17 06:43:10").cast("timestamp_ntz")).alias("timestamp"),
         "distance",
     )
     expected = {}
