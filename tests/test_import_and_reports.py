@@ -47,6 +47,26 @@ def test_a_file_tree_is_imported_ingested_rebuilt_and_queried(spark, workdir):
     assert [tuple(r) for r in lakehouse.query(spark, f"{workdir}/silver", sql).collect()] == [("rowing", 4)]
 
 
+def test_an_import_adds_only_what_the_store_lacks(spark, workdir):
+    tree, lake = f"{workdir}/tree", ingest.Lakehouse(spark, f"{workdir}/lake")
+    day = "s3a://lake/" + DAY.format("activities") + ".json"
+    kept = [(day, 0, '{"activityId": 1, "new": true}'), (day, 1, '{"activityId": 2}')]
+    lake.summaries.replace_files(spark.createDataFrame(kept, ITEMS))
+    backup = [{"activityId": 5, "n": 1}, {"activityId": 1}, {}, {"activityId": 4}, {"activityId": 5, "n": 2}]
+    write(tree, DAY.format("activities") + ".json", json.dumps(backup).encode())
+    write(tree, "other/bronze/activities/day=01.json", b'[{"x": 1}, {"activityId": null}]')
+    write(tree, DAY.format("fit") + "/31.zip", b"old")
+    assert ingest.import_tree(lake, tree, "s3a://lake") == {"activities": (2, 4), "activity_details": (0, 0), "fit": (1, 1)}
+    stored = sorted((r.file_path == day, r.item_pos, json.loads(r.payload)) for r in lake.summaries.read().collect())
+    other = [(False, 0, {"x": 1}), (False, 1, {"activityId": None})]
+    assert stored == other + [(True, p, json.loads(x)) for _, p, x in kept] + [(True, 2, {"activityId": 4}), (True, 3, {"activityId": 5, "n": 2})]
+    before = lake.summaries.latest(), lake.fit.latest()
+    assert ingest.import_tree(lake, tree, "s3a://lake") == {}
+    write(tree, DAY.format("activities") + ".json", json.dumps(backup[:1] * 90).encode())  # touched, but with nothing new
+    assert ingest.import_tree(lake, tree, "s3a://lake")["activities"] == (0, 0)
+    assert (lake.summaries.latest(), lake.fit.latest()) == before
+
+
 def test_a_malformed_day_file_fails_the_import(spark, workdir):
     write(f"{workdir}/tree", DAY.format("activities") + ".json", b"[{}")
     with pytest.raises(Exception, match="day=09.json"):
