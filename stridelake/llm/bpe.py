@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.words import batches_of_bytes
+from stridelake.session import ship_package
 
 #: How byte-level tokenizers split a text into words before merging.
 WORD = (
@@ -225,6 +226,7 @@ def encode(
     counts as empty and has no tokens; repeated rows are encoded each; other columns are left
     out.  Strings of special tokens in a text become those tokens.
     """
+    ship_package(texts.sparkSession)
     shared = texts.sparkSession.sparkContext.broadcast(automaton)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.words import batches_of_bytes
+from stridelake.session import ship_package
 
 LONGEST = 4
 UNKNOWN = "und"
@@ -126,6 +127,7 @@ def identify(documents: DataFrame, model: LanguageModel, key: str = "doc_id", te
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no
     language was learned.  Repeated rows are told each; other columns are left out."""
+    ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

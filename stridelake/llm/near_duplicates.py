@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.words import batches_of_bytes, hashed_words, mix, rolling
 from stridelake.operators.components import components
+from stridelake.session import ship_package
 from stridelake.sinks.staging import staged
 
 SHINGLE = 5
@@ -85,6 +86,7 @@ def sketch(
                         }
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
+    ship_package(documents.sparkSession)
     schema = pa.schema(
         {"id": pa.int64(), "n": pa.int64(), "set_a": pa.int64(), "set_b": pa.int64(), "bands": pa.list_(pa.int64()), "bytes": pa.binary()}
     )
@@ -216,7 +218,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, key: str = "doc_id"
     Documents are linked if their sets of 5-word shingles share ``percent`` of their union;
     letters A-Z count as lower case.  ``component_id`` is the smallest key that links lead to, and
     the document with that key is kept.  A null text, or one without words, has no
-    shingles and is linked with nothing.  Keys are integers; other columns are not read.
+    shingles and is linked with nothing.  Keys are integers; a document without one stands alone and is
+    kept.  Other columns are not read.
     """
     return grouped(sketch(documents, key, text, bands_for(percent)), documents, percent, key, text)
 
@@ -224,7 +227,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, key: str = "doc_id"
 def grouped(sketches: DataFrame, documents: DataFrame, percent: int, key: str, text: str) -> DataFrame:
     """The documents by the links between them, from their sketches; see ``near_duplicates``."""
     sketches = staged(sketches, "sketches")
-    sets = sketches.where("n > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("id"))
+    sets = sketches.where("n > 0 AND id IS NOT NULL").groupBy("set_a", "set_b").agg(F.min("id").alias("id"))
     sets = staged(sets, "sets")
     classes = sets.join(sketches.drop("set_a", "set_b"), "id").dropDuplicates(["id"])
     members = staged(band_members(classes), "members")
@@ -239,7 +242,7 @@ def grouped(sketches: DataFrame, documents: DataFrame, percent: int, key: str, t
         "set_a", "set_b", F.coalesce("component", "id").alias("component_id")
     )
     joined = sketches.join(named, ["set_a", "set_b"], "left")
-    component = F.coalesce("component_id", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return joined.select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), (F.col("id") == component).alias("kept")
+        F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")
     )

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.words import batches_of_bytes
+from stridelake.session import ship_package
 
 SLOTS = 1 << 20
 _TOKENS = re.compile(r"\w+|[^\w\s]+").findall
@@ -124,6 +125,7 @@ def grade(
     highest grade) of every document.  An empty or null text has merit zero, which well-fitted
     thresholds put below the highest grade.  Repeated rows are graded each; other columns are
     left out."""
+    ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
     carry = list(carry)
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.words import batches_of_bytes, hashed_words, mix, rolling
+from stridelake.session import ship_package
 from stridelake.sinks.staging import staged
 
 WINDOW = 50
@@ -118,10 +119,12 @@ def remove_repeated(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     Windows are judged on the texts as given, not on what is left of them.  Texts under
     50 words, null ones among them, lose nothing.  Keys are integers and name one
-    document each; other columns are not read.
+    document each; a text with a null key is compared with none and stays whole.  Other columns
+    are not read.
     """
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    spans = staged(repeated_spans(texts), "spans")
+    ship_package(documents.sparkSession)
+    spans = staged(repeated_spans(texts.where("id IS NOT NULL")), "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +139,8 @@ def remove_repeated(documents: DataFrame, key: str = "doc_id", text: str = "text
                     gone = np.cumsum(change[:-1]) > 0
                     kept = [word for word, g in zip(words, gone.tolist()) if not g]
                     rows.append((id_, len(words), len(words) - len(kept), b" ".join(kept).decode()))
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=[key, "n_words", "n_removed", "kept"])
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string()))]
+                yield pa.record_batch(columns, names=[key, "n_words", "n_removed", "kept"])
 
     joined = _with_spans(texts, spans, "left")
     return joined.mapInArrow(run, f"`{key}` long, n_words long, n_removed long, kept string")

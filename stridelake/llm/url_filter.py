@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.words import batches_of_bytes, mix
+from stridelake.session import ship_package
 
 ORDER = 5
 SMOOTHING = 4.0
@@ -145,6 +146,7 @@ def judge(pages: DataFrame, rules: dict[str, bool], key: str = "page_id", url: s
     scores 0.  Without labelled addresses of both kinds the threshold is 0.  Repeated rows are
     judged each; other columns are left out.
     """
+    ship_package(pages.sparkSession)
     rows = pages.select(F.col(key), F.col(url).cast("string").alias("url"))
     rows = rows.withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
     rows = rows.withColumn("rule", matching_rule(rules, F.col("host"), F.col("path")))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake.session import ship_package
 from stridelake.sinks.staging import staged
 
 #: Vectors in a block; queries and candidates meet block by block.
@@ -120,12 +121,13 @@ def largest_products(
     row that meets the SQL condition ``is_query``, itself left out; ties go to the smaller key.
 
     Components are taken as whole multiples of ``1 / scale``, rounded down; scores must fit into
-    64 bits.  See ``quantised`` for vectors that take no part.  Vectors of different widths are
+    64 bits.  See ``quantised`` for vectors that take no part; nor do those with a null key.  Vectors of different widths are
     compared as if filled up with zeros.  Other columns are not read.
     """
     output = f"query_id long, rank int, `{key}` long, score long"
     spark = vectors.sparkSession
-    asked = vectors.withColumn("_asked", F.expr(is_query)).select(key, vector, "_asked")
+    ship_package(spark)
+    asked = vectors.where(F.col(key).isNotNull()).withColumn("_asked", F.expr(is_query)).select(key, vector, "_asked")
     rows = quantised(asked, key, vector, scale)
     chosen = quantised(asked.where("_asked"), key, vector, scale)
     count, width = rows.agg(F.count("*"), F.max(F.size("v"))).first()

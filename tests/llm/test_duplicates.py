@@ -92,3 +92,12 @@ def test_repeated_passages_are_removed_to_the_word(spark):
     assert len(got) == len(rows)
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == plain_removal(rows)
     assert repeated_passages.remove_repeated(documents(spark, rows).limit(0)).collect() == []
+
+
+def test_texts_without_a_key_stand_alone(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    texts = spark.createDataFrame([(None, text), (None, text), (4, text), (9, text)], "doc_id long, text string")
+    groups = near_duplicates.near_duplicates(texts).collect()
+    assert sorted(((r.doc_id, r.component_id, r.kept) for r in groups), key=str) == [(4, 4, True), (9, 4, False), (None, None, True), (None, None, True)]
+    removed = repeated_passages.remove_repeated(texts).collect()
+    assert sorted(((r.doc_id, r.n_removed) for r in removed), key=str) == [(4, 0), (9, 60), (None, 0), (None, 0)]

@@ -1,11 +1,12 @@
 """Vector codes against plain nearest-entry searches and means."""
 
 import math
+from hashlib import sha256
 
 import numpy as np
 import pytest
 
-from stridelake.llm import vector_codes
+from stridelake.llm import queries, vector_codes
 
 
 def plain_nearest(part, entries):
@@ -62,3 +63,14 @@ def test_no_and_few_vectors(spark):
     assert vector_codes.encode(none, vector_codes.fit(none)).collect() == []
     one = spark.createDataFrame([(1, [0.25] * 16)], none.schema)
     assert [(r.vec_id, bytes(r.code), r.error) for r in vector_codes.encode(one, vector_codes.fit(one)).collect()] == [(1, bytes(16), 0)]
+
+
+def test_the_report_sums_up_losses_by_label(spark, workdir):
+    draw = np.random.default_rng(1)
+    rows = [(i, draw.normal(size=16).tolist(), pick) for i, pick in enumerate([0, 1, None, 1, None] * 30)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").write.parquet(f"{workdir}/embeddings.parquet")
+    books, found = plain_codes([r[:2] for r in rows], 16, 64, 2, 1)
+    digest = sha256(",".join(str(x) for book in books for entry in book for x in entry).encode()).hexdigest()
+    lost = lambda label: sum(error for i, _, error in found if rows[i][2] == label)
+    want = {(i, code.hex(), error, lost(rows[i][2]), digest) for i, code, error in found}
+    assert set(map(tuple, queries.compressed_vectors(spark, workdir).collect())) == want

@@ -34,7 +34,7 @@ def test_top_products_are_exact(spark, monkeypatch):
 
 
 def test_few_and_no_vectors(spark):
-    few = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>")
+    few = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (None, [3.0])], "vec_id long, embedding array<double>")
     got = vector_search.largest_products(few, "vec_id = 0").collect()
     assert list(map(tuple, got)) == [(0, 1, 1, 1024 * 2048)]
     assert vector_search.largest_products(few.limit(0), "true").collect() == []
