@@ -21,6 +21,7 @@ from stridelake.operators.metrics import unknown_metric_keys as metric_unknown_k
 from stridelake.operators import ingest as ingest_ops
 from stridelake.operators.listings import listing_rejects as rejected_listings
 from stridelake.plans import activity_analytics as aa
+from stridelake.plans import combined
 from stridelake.plans import listing_analytics as la
 from stridelake.plans import nightly
 from stridelake.plans import rebuild
@@ -36,7 +37,7 @@ from stridelake.plans.lakehouse import row_counts_by_year as count_rows_by_year
 from stridelake.sinks.day_files import day_file_contents, write_day_files
 from stridelake.schemas import SILVER_SCHEMAS
 from stridelake.session import scratch_path, ship_package
-from stridelake.sinks.silver import read_table
+from stridelake.sinks.silver import read_table, replace_table
 from stridelake.sinks.staging import staged
 from stridelake.sources.tables import read_bronze, spread
 
@@ -272,6 +273,17 @@ def fit_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return fit_quarantine(_payloads(spark, root, "fit_files"))
 
 
+def combined_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    """Write both sources of telemetry as one table by month; returns it without the month."""
+    path = scratch_path(spark, "combined-telemetry")
+    replace_table(combined.combined_telemetry(fit_records(spark, root), activity_metrics(spark, root)), path, combined.COMBINED)
+    return read_table(spark, path, combined.COMBINED).drop("year", "month")
+
+
+def heatmap_tiles(spark: SparkSession, root: str) -> DataFrame:
+    return combined.heatmap_tiles(fit_records(spark, root))
+
+
 def _lap_messages(spark: SparkSession, root: str, *kinds: str) -> DataFrame:
     """The messages of all objects with laps, decoded once; skipped objects are logged and listed in a folder."""
     decoded = staged(decode_objects(_payloads(spark, root, "fit_lap_files"), kinds), "messages")

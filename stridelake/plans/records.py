@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.functions.calendar import epoch_seconds
 from stridelake.functions.payload import home_of
 from stridelake.operators.fit_codec import ID_IN_PATH
 from stridelake.operators.ordering import least_before_in_order, quantile_buckets
@@ -28,7 +29,7 @@ def record_progression(fit: DataFrame, activities: DataFrame, fit_paths: DataFra
     types = activities.where("activity_type IS NOT NULL").select("activity_id", "activity_type")
     efforts = best_efforts(fit).join(types, "activity_id").join(homes, "activity_id").join(started, "activity_id")
     efforts = staged(efforts, "efforts")
-    seconds = F.unix_seconds(F.col("started_at").cast("timestamp"))
+    seconds = epoch_seconds(F.col("started_at"))
     buckets = quantile_buckets(efforts, seconds, max(1, efforts.count() // BUCKET))
     keys = ["home", "activity_type", "target_m"]
     ordered = least_before_in_order(efforts, keys, buckets, ["started_at", "activity_id"], "best_seconds", "previous_seconds")

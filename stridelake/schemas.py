@@ -148,3 +148,8 @@ DETAIL_PAYLOAD = T.StructType(
         ),
     ]
 )
+
+# The part of a detail payload that names its metrics.
+DETAIL_KEYS = _fields(
+    [("activityId", T.LongType()), ("metricDescriptors", T.ArrayType(_fields([("key", T.StringType())])))]
+)
