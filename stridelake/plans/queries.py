@@ -34,6 +34,7 @@ from stridelake.plans import ingest
 from stridelake.plans.ingest import Lakehouse, import_bronze, ingest_run
 from stridelake.plans.lakehouse import query as sql_query
 from stridelake.plans.lakehouse import row_counts_by_year as count_rows_by_year
+from stridelake.sinks import tracks
 from stridelake.sinks.day_files import day_file_contents, write_day_files
 from stridelake.schemas import SILVER_SCHEMAS
 from stridelake.session import scratch_path, ship_package
@@ -458,6 +459,14 @@ def export_day_files(spark: SparkSession, root: str) -> DataFrame:
     return contents
 
 
+def export_gpx_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Every recorded track as a GPX file below a scratch folder, and the documents as rows."""
+    names = tracks.activity_names(read_bronze(spark, root, "summary_items"))
+    documents = staged(tracks.gpx_tracks(fit_records(spark, root), names), "gpx-documents")
+    tracks.write_gpx(documents, scratch_path(spark, "gpx"))
+    return documents
+
+
 # Example of a user's SQL over the three silver views: per activity type, activities
 # with their telemetry and detail-sample coverage.
 EXAMPLE_SQL = """
