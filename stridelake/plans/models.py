@@ -15,6 +15,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.sinks.staging import staged
+
 
 def holdout_flag(seed: int = 7, test_share: float = 0.2):
     """True for the deterministic held-out share of activities."""
@@ -65,6 +67,7 @@ def calorie_model(activities: DataFrame, seed: int = 5) -> DataFrame:
         F.col("calories").alias("label"),
         (F.col("calories").isNotNull() & holdout_flag()).alias("held_out"),
     )
+    data = staged(data, "calorie-features")  # every stage of the fit reads them
     training = data.where(F.col("label").isNotNull() & ~F.col("held_out"))
     recorded = training.agg(*[F.count(c).alias(c) for c in CALORIE_FEATURES]).first()
     measures = [c for c in CALORIE_FEATURES if recorded[c]]  # a column without any value has no median
@@ -124,6 +127,7 @@ def activity_type_classifier(activities: DataFrame, fit: DataFrame, seed: int =
         *[F.col(c).cast("double").alias(c) for c in TYPE_FEATURES],
         (F.col("activity_type").isNotNull() & holdout_flag()).alias("held_out"),
     ).na.fill(0.0, subset=[c for c in TYPE_FEATURES if c.startswith("fit_")])
+    data = staged(data, "type-features")  # telemetry is decoded once, not for each stage of the fit
     imputer = Imputer(inputCols=TYPE_FEATURES, outputCols=[f"{c}_f" for c in TYPE_FEATURES], strategy="median")
     labels = StringIndexer(inputCol="activity_type", outputCol="label", handleInvalid="skip")
     assembler = VectorAssembler(inputCols=[f"{c}_f" for c in TYPE_FEATURES], outputCol="features")

@@ -1,11 +1,12 @@
 """Pairs of activities that covered nearly the same ground (Jaccard similarity of
 visited 0.001-degree cells), found with prefix filtering.
 
-Cells are ordered globally from rarest to most common.  Two sets with Jaccard at
+Activities with the very same cells are one route, so a commute recorded a thousand times is
+compared once.  Cells are ordered globally from rarest to most common.  Two sets with Jaccard at
 least ``t`` must share a cell among the first ``|A| - ceil(t|A|) + 1`` cells of each,
-so only activities sharing a rare prefix cell become candidates; popular cells
+so only routes sharing a rare prefix cell become candidates; popular cells
 (a shared start area) never pair everyone with everyone.  Candidates get their
-exact Jaccard from a join of their cell sets.
+exact Jaccard from their whole cell sets, one row for each pair.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake.sinks.staging import staged
+
 
 def cell_sets(fit: DataFrame) -> DataFrame:
     located = fit.where(F.col("position_lat").isNotNull() & F.col("position_lon").isNotNull())
@@ -22,39 +25,41 @@ def cell_sets(fit: DataFrame) -> DataFrame:
     return located.select("activity_id", cell.alias("cell")).distinct()
 
 
-def similar_routes(fit: DataFrame, threshold: float = 0.9) -> DataFrame:
-    cells = cell_sets(fit)
+def routes_taken(fit: DataFrame) -> DataFrame:
+    """``activity_id, route, cells``: ``route`` is the least activity with the same cells, each a
+    number, in order."""
+    number = F.col("cell.a") * 1_000_000 + F.col("cell.b")  # longitudes stay within 180,000 cells of 0
+    sets = cell_sets(fit).groupBy("activity_id").agg(F.array_sort(F.collect_list(number)).alias("cells"))
+    sets = sets.withColumn("_key", F.sha2(F.array_join(F.col("cells").cast("array<string>"), ","), 256))
+    sets = staged(sets, "cell-sets")
+    routes = sets.groupBy("_key").agg(F.min("activity_id").alias("route"))
+    return sets.join(routes, "_key").select("activity_id", "route", "cells")
+
+
+def _similar(routes: DataFrame, threshold: float) -> DataFrame:
+    """``route_a, route_b, jaccard`` of different routes."""
+    cells = routes.select("route", F.size("cells").alias("n"), F.explode("cells").alias("cell"))
     frequency = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("df"))
-    sizes = cells.groupBy("activity_id").agg(F.count(F.lit(1)).alias("n"))
-    ranked = (
-        cells.join(frequency, "cell")
-        .join(sizes, "activity_id")
-        .withColumn("r", F.row_number().over(Window.partitionBy("activity_id").orderBy("df", "cell")))
-    )
-    prefix = ranked.where(F.col("r") <= F.col("n") - F.ceil(F.col("n") * threshold) + 1).select(
-        "activity_id", "cell", "n"
-    )
-    a = prefix.select(F.col("activity_id").alias("id_a"), "cell", F.col("n").alias("n_a"))
-    b = prefix.select(F.col("activity_id").alias("id_b"), "cell", F.col("n").alias("n_b"))
-    candidates = (
-        a.join(b, "cell")
-        .where(
-            (F.col("id_a") < F.col("id_b"))
-            & (F.col("n_b") >= F.col("n_a") * threshold)
-            & (F.col("n_a") >= F.col("n_b") * threshold)
-        )
-        .select("id_a", "id_b", "n_a", "n_b")
-        .distinct()
-    )
-    cells_a = cells.select(F.col("activity_id").alias("id_a"), "cell")
-    cells_b = cells.select(F.col("activity_id").alias("id_b"), "cell")
-    shared = (
-        candidates.join(cells_a, "id_a")
-        .join(cells_b, ["id_b", "cell"])
-        .groupBy("id_a", "id_b", "n_a", "n_b")
-        .agg(F.count(F.lit(1)).alias("inter"))
+    by_rarity = Window.partitionBy("route").orderBy("df", "cell")
+    ranked = cells.join(frequency, "cell").withColumn("r", F.row_number().over(by_rarity))
+    prefix = ranked.where(F.col("r") <= F.col("n") - F.ceil(F.col("n") * threshold) + 1).select("route", "cell", "n")
+    side = lambda s: prefix.select(F.col("route").alias(f"route_{s}"), "cell", F.col("n").alias(f"n_{s}"))
+    close = (F.col("n_b") >= F.col("n_a") * threshold) & (F.col("n_a") >= F.col("n_b") * threshold)
+    candidates = side("a").join(side("b"), "cell").where((F.col("route_a") < F.col("route_b")) & close)
+    whole = lambda s: routes.select(F.col("route").alias(f"route_{s}"), F.col("cells").alias(f"cells_{s}"))
+    pairs = candidates.select("route_a", "route_b").distinct().join(whole("a"), "route_a").join(whole("b"), "route_b")
+    shared = F.size(F.array_intersect("cells_a", "cells_b"))
+    jaccard = shared / (F.size("cells_a") + F.size("cells_b") - shared)
+    return pairs.select("route_a", "route_b", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
+
+
+def similar_routes(fit: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """``activity_id_a, activity_id_b, jaccard`` for every pair with a Jaccard of ``threshold`` or more."""
+    taken = staged(routes_taken(fit), "routes")
+    routes = taken.where("activity_id = route").select("route", "cells")
+    same = routes.select(F.col("route").alias("route_a"), F.col("route").alias("route_b"), F.lit(1.0).alias("jaccard"))
+    member = lambda s: taken.select(F.col("route").alias(f"route_{s}"), F.col("activity_id").alias(f"id_{s}"))
+    pairs = _similar(routes, threshold).unionByName(same).join(member("a"), "route_a").join(member("b"), "route_b")
+    return pairs.where((F.col("route_a") != F.col("route_b")) | (F.col("id_a") < F.col("id_b"))).select(
+        F.least("id_a", "id_b").alias("activity_id_a"), F.greatest("id_a", "id_b").alias("activity_id_b"), "jaccard"
     )
-    jaccard = F.col("inter") / (F.col("n_a") + F.col("n_b") - F.col("inter"))
-    return shared.select(
-        F.col("id_a").alias("activity_id_a"), F.col("id_b").alias("activity_id_b"), jaccard.alias("jaccard")
-    ).where(F.col("jaccard") >= threshold)

@@ -20,6 +20,7 @@ def test_similar_routes_finds_every_close_pair(spark):
         for n, (lat, lon) in enumerate(base):
             if rng.random() < keep:
                 rows.append((aid, lat + 0.00001, lon + 0.00001))
+    rows += [(aid, lat, lon) for aid in (0, 7, 8) for a, lat, lon in list(rows) if a == 3]  # the same route again
     rows += [(4, 10.0 + i * 0.002, 20.0) for i in range(150)]
     rows += [(6, None, 20.0)]
     fit = spark.createDataFrame(rows, "activity_id long, position_lat double, position_lon double")
@@ -34,6 +35,7 @@ def test_similar_routes_finds_every_close_pair(spark):
             assert got[(a, b)] == j
         if j < 0.7:
             assert (a, b) not in got
+    assert len(got) == similar_routes(fit).count()
     assert got, "expected close pairs"
 
 
