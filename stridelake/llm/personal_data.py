@@ -4,7 +4,7 @@ Addresses and numbers with a firm format are the seeds.  The word before a numbe
 and its count of digits make a lexical pattern.  Patterns and the numbers found
 in them form a graph: a pattern is good if most of its numbers are proven, and a number is
 proven if it is a seed or a good pattern finds it.  Words that mostly stand elsewhere, such as
-"the", make no pattern.  After a few rounds, good patterns mark further numbers that
+"the", make no pattern.  Once no more numbers get proven, good patterns mark further numbers that
 no format matches, such as a telephone number without its plus sign.
 
 All of it is DataFrame work.  Texts are read for their matches and to count their words; what
@@ -29,7 +29,6 @@ FORMATS = {
 #: Numbers of any format, which patterns may mark.
 _NUMBER = r"[0-9]++(?:[\x20().-]{1,2}[0-9]++)*+"
 _KINDS = [*FORMATS, "number"]
-ROUNDS = 3
 #: A word makes patterns if seeds follow it in this share of the places where it stands.
 CLOSE = 0.01
 
@@ -97,13 +96,17 @@ def word_counts(documents: DataFrame, text: str) -> DataFrame:
     return documents.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
 
+def _proven(links: DataFrame) -> int:
+    return links.where("proven = 1").count()
+
+
 def marked_numbers(matches: DataFrame, words: DataFrame, confidence: float, support: int) -> DataFrame:
     """``row, kind, start, end`` of numbers that no format matches but good patterns find.
 
     ``matches`` has a column ``valid``; ``words`` are the counts of all words.  A pattern needs
     ``support`` different seeds, and ``confidence`` is the least share of proven numbers among all
     that it finds, counting one more that is not.  A number is never proven by a pattern that
-    needs it to become good.
+    needs it to become good.  Proof is passed on until no further number is proven.
     """
     word = F.lower(F.regexp_extract("before", r"([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 1))
     told = matches.where("kind > 0 AND (valid OR kind = 4)").select(
@@ -129,7 +132,8 @@ def marked_numbers(matches: DataFrame, words: DataFrame, confidence: float, supp
         "pattern-graph",
     )
     pattern = ["kind", "word", "size"]
-    for _ in range(ROUNDS):
+    proven, before = _proven(links), None
+    while proven != before:
         patterns = links.groupBy(*pattern).agg(
             (F.sum("proven") / (F.count("*") + 1)).alias("worth"), F.sum("seed").alias("seeds")
         )
@@ -137,6 +141,7 @@ def marked_numbers(matches: DataFrame, words: DataFrame, confidence: float, supp
         numbers = links.join(good, pattern).select("kind", "digits", F.lit(1).alias("found")).distinct()
         links = links.join(numbers, ["kind", "digits"], "left").withColumn("proven", F.greatest("proven", F.coalesce("found", F.lit(0))))
         links = staged(links.select(*pattern, "digits", "proven", "seed"), "pattern-graph")
+        proven, before = _proven(links), proven
     kinds = good.groupBy("word", "size").agg(F.max_by("kind", F.struct("worth", -F.col("kind"))).alias("kind"))
     return loose.join(kinds, ["word", "size"]).select("row", "kind", "start", "end")
 
