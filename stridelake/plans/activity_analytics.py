@@ -18,7 +18,7 @@ from stridelake.operators.components import components
 from stridelake.operators.dedup import keep_last
 from stridelake.operators.ordering import previous_in_order, quantile_buckets, running_sum_in_order
 from stridelake.schemas import ACTIVITIES
-
+from stridelake.sinks.staging import staged
 
 
 def _km():
@@ -386,6 +386,7 @@ def overlapping_recordings(activities: DataFrame, min_overlap_sec: float = 60.0)
         epoch_seconds(F.col("start_time_utc")).alias("s"),
         "duration_sec",
     ).withColumn("e", F.col("s") + F.col("duration_sec"))
+    spans = staged(spans, "spans")  # read for the sizes in use and for both sides of the join
     hours = F.col("duration_sec") / 3600.0
     level = F.when(hours <= 16, F.lit(0)).otherwise(F.ceil(F.log2(hours / 16))).cast("int")
     width = F.pow(F.lit(2.0), F.col("level")) * 3600.0
