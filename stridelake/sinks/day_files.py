@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.sinks.text_files import write_texts
+
 
 def day_file_contents(items: DataFrame) -> DataFrame:
     """``(file_path, content)``: the JSON array of each file's payloads in item order."""
@@ -31,10 +33,9 @@ def write_day_files(contents: DataFrame, target: str) -> None:
         F.col("content").alias("value"),
     )
     keys = ["home", "category", "year", "month", "day"]
-    (
-        located.repartition(*keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*keys)
-        .text(target)
-    )
+
+    def write(rows: DataFrame, options: dict) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**options)
+        writer.partitionBy(*keys).text(target)
+
+    write_texts(located, keys, "value", target, "txt", write)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stridelake.functions.payload import parse
+from stridelake.sinks.text_files import write_texts
 
 NAMED_PAYLOAD = T.StructType([T.StructField("activityId", T.LongType()), T.StructField("activityName", T.VariantType())])
 #: Characters that no XML 1.0 document may hold, not even escaped.
@@ -73,6 +74,9 @@ def write_gpx(tracks: DataFrame, target: str) -> None:
 
     The CSV writer can name its files; a document in one line and without double quotes passes through it
     unchanged."""
-    rows = tracks.select("activity_id", "content").repartition("activity_id")
-    writer = rows.write.partitionBy("activity_id").option("extension", "gpx").option("sep", "\x01").option("encoding", "UTF-8")
-    writer.option("escapeQuotes", "false").csv(target)
+
+    def write(rows: DataFrame, options: dict) -> None:
+        writer = rows.write.partitionBy("activity_id").option("extension", "gpx").option("sep", "\x01").option("encoding", "UTF-8")
+        writer.option("escapeQuotes", "false").options(**options).csv(target)
+
+    write_texts(tracks.select("activity_id", "content"), ["activity_id"], "content", target, "gpx", write)
