@@ -429,7 +429,7 @@ def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
     import_bronze(
         lake,
         read_bronze(spark, root, "summary_items"),
-        _payloads(spark, root, "detail_items"),
+        read_bronze(spark, root, "detail_items"),
         _payloads(spark, root, "fit_files"),
     )
     return ingest_run(
@@ -444,7 +444,8 @@ def nightly_update(spark: SparkSession, root: str) -> DataFrame:
     """Tables built from the stored bronze, then brought up to date with every listing and fetch; what they
     hold of each activity."""
     lake, silver = Lakehouse(spark, scratch_path(spark, "lakehouse")), scratch_path(spark, "silver")
-    import_bronze(lake, read_bronze(spark, root, "summary_items"), _payloads(spark, root, "detail_items"), _payloads(spark, root, "fit_files"))
+    items = [read_bronze(spark, root, t) for t in ("summary_items", "detail_items")]
+    import_bronze(lake, *items, _payloads(spark, root, "fit_files"))
     rebuild.rebuild_from_stores(lake, silver)
     landed = [read_bronze(spark, root, t) for t in ("listing_runs", "detail_fetches", "fit_fetches")]
     nightly.nightly_update(lake, silver, *landed)
