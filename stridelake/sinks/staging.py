@@ -8,6 +8,9 @@ it is always one this run created.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +46,21 @@ def staged(df: DataFrame, name: str = "stage") -> DataFrame:
     return Stage(df, name).frame
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark removes the shuffle files of each query as soon as it ends."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def sent_if_few(keys: DataFrame) -> DataFrame:
     """Staged keys for a join with large rows.  Up to a million are sent to every task, so that the large rows stay
     where they are; with more, Spark chooses the join."""

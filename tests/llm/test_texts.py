@@ -126,6 +126,21 @@ def test_junk_stands_out_in_a_corpus_of_many_words(spark):
     assert not any(got[i] for i in range(1500, 1530))
 
 
+def shuffled_bytes(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return sum(os.path.getsize(os.path.join(at, f)) for d in folders for at, _, files in os.walk(str(d)) for f in files if f.startswith("shuffle_"))
+
+
+def test_comparing_many_n_grams_leaves_little_on_disk(spark):
+    pick = random.Random(6)
+    rows = [" ".join(str(pick.randint(0, 9999)) for _ in range(400)) for _ in range(1000)]
+    before = shuffled_bytes(spark)
+    scores = {r.doc_id: r.score for r in quality_rules.judge(texts(spark, rows)).collect()}
+    assert shuffled_bytes(spark) - before < sum(map(len, rows)) / 4
+    at_once = quality_rules.judge(texts(spark, rows), ranges=1).collect()
+    assert len(at_once) == len(rows) and all(abs(r.score - scores[r.doc_id]) < 1e-9 for r in at_once)
+
+
 def test_verdicts_can_be_filtered_without_repeating_the_work(spark):
     long = texts(spark, ["word other " * 20_000])
     assert quality_rules.judge(long).where("NOT kept").count() == 1
